@@ -58,12 +58,16 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
 
     ``requested`` lists the partitions (values of ``partition_cols``) this run
     is responsible for; those that end up without rows but hold files from an
-    earlier run are overwritten with an empty file. The list of requested partitions is small (tenants x days)
-    and is the only thing brought to the driver.
+    earlier run are overwritten with an empty file. The list of requested
+    partitions is small (tenants x days) and is the only thing brought to the
+    driver; a table written for the first time needs no such check.
     """
     spark = df.sparkSession
+    existed = path_exists(spark, path)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+    if not existed:
+        return
     written = (read_parquet(spark, path, df.schema)
                .join(requested.select(*partition_cols).distinct(), partition_cols, "left_semi")
                .select(*partition_cols).distinct())
