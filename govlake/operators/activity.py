@@ -57,15 +57,17 @@ def distinct_events(events: DataFrame, extra: list[str] | None = None) -> DataFr
     """One row per (client, Id), from its earliest landing; null Ids dropped.
 
     Output: the gold activity columns, ``first_landed_at`` and any ``extra``
-    event columns. Partial aggregation collapses repeated landings before the
+    event columns. Landings of one event normally agree on every column;
+    should two rows of the earliest landing differ, the smallest values win
+    (nulls first), so the choice never depends on file order. The ``min``
+    aggregate combines map-side, collapsing repeated landings before the
     shuffle.
     """
     cols = [c for c in GOLD_EVENT_COLUMNS if c not in ("client", "Id")] + list(extra or [])
     picked = (events.where(F.col("Id").isNotNull())
               .groupBy("client", "Id")
-              .agg(F.min_by(F.struct(*cols), F.col("landed_at")).alias("e"),
-                   F.min("landed_at").alias("first_landed_at")))
-    return picked.select("client", "Id", *[F.col(f"e.{c}").alias(c) for c in cols], "first_landed_at")
+              .agg(F.min(F.struct(F.col("landed_at").alias("first_landed_at"), *cols)).alias("e")))
+    return picked.select("client", "Id", *[F.col(f"e.{c}").alias(c) for c in cols], "e.first_landed_at")
 
 
 def timed_events(events: DataFrame, extra: list[str] | None = None) -> DataFrame:

@@ -20,7 +20,10 @@ views AS (
 # One row per (client, Id) from its earliest landing, with a readable creation time.
 _EVENTS = """
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY client, Id ORDER BY landed_at) AS rn
+  SELECT *, row_number() OVER (
+           PARTITION BY client, Id
+           ORDER BY landed_at, activity_date NULLS FIRST, CreationTime NULLS FIRST, Activity NULLS FIRST,
+                    UserId NULLS FIRST, ReportId NULLS FIRST, WorkspaceId NULLS FIRST, IsSuccess NULLS FIRST) AS rn
   FROM activity_events WHERE Id IS NOT NULL
 ),
 events AS (
@@ -190,7 +193,10 @@ FROM per_file
 
 INCREMENTAL_ACTIVITIES = """
 WITH ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY client, Id ORDER BY landed_at) AS rn
+  SELECT *, row_number() OVER (
+           PARTITION BY client, Id
+           ORDER BY landed_at, activity_date NULLS FIRST, CreationTime NULLS FIRST, Activity NULLS FIRST,
+                    UserId NULLS FIRST, ReportId NULLS FIRST, WorkspaceId NULLS FIRST, IsSuccess NULLS FIRST) AS rn
   FROM activity_events WHERE Id IS NOT NULL
 )
 SELECT client, Id, activity_date, CreationTime, Activity, UserId, ReportId, WorkspaceId, IsSuccess,
