@@ -68,9 +68,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
      .partitionBy(*partition_cols).parquet(path))
     if not existed:
         return
-    written = (read_parquet(spark, path, df.schema)
-               .join(requested.select(*partition_cols).distinct(), partition_cols, "left_semi")
-               .select(*partition_cols).distinct())
+    written = df.select(*partition_cols).distinct()
     empty = requested.select(*partition_cols).distinct().join(written, partition_cols, "left_anti").collect()
     folders = ["/".join(f"{c}={escape_partition_value(row[c])}" for c in partition_cols) for row in empty]
     stale = [f"{path}/{folder}" for folder in folders if path_exists(spark, f"{path}/{folder}")]
