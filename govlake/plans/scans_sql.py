@@ -176,3 +176,152 @@ FROM user_access u JOIN latest l ON l.client = u.client AND l.latest_day = u.sna
 JOIN emails e ON e.client = u.client AND e.graphId = u.userID
 WHERE e.email_domain <> u.client || '.example'
 """
+
+_DIMENSIONS = """
+dims AS (
+  SELECT DISTINCT client, snapshot_date, collection, object_type, object_id,
+         list_sort(list_transform(list_filter(json_keys(o), lambda k: json_type(o -> k) = 'VARCHAR'),
+                                  lambda k: {'key': k, 'value': o ->> k})) AS entries
+  FROM elements WHERE json_type(o) = 'OBJECT'
+),
+dim_attrs AS (
+  SELECT *, list_filter(entries, lambda e: e.key = 'name')[1].value AS name_attr,
+         list_filter(entries, lambda e: e.key = 'displayName')[1].value AS display_attr,
+         list_filter(entries, lambda e: e.key = 'datasetId')[1].value AS dataset_attr
+  FROM dims
+)"""
+
+CONTENT_CHANGES = f"""
+WITH {_SCAN}, {_DIMENSIONS},
+days AS (SELECT DISTINCT client, snapshot_date FROM scan_results),
+pairs AS (
+  SELECT * FROM (SELECT client, snapshot_date AS day,
+                        lag(snapshot_date) OVER (PARTITION BY client ORDER BY snapshot_date) AS prev_day FROM days)
+  WHERE prev_day IS NOT NULL
+),
+names AS (
+  SELECT client, snapshot_date, object_type, object_id, min(nm) AS name
+  FROM (SELECT *, unnest([name_attr, display_attr]) AS nm FROM dim_attrs)
+  GROUP BY ALL
+),
+objects AS (
+  SELECT o.*, n.name FROM (SELECT DISTINCT client, snapshot_date, objectType AS object_type, objectID AS object_id
+                           FROM content) o
+  LEFT JOIN names n ON n.client = o.client AND n.snapshot_date = o.snapshot_date
+   AND n.object_type = o.object_type AND n.object_id = o.object_id
+),
+cur AS (SELECT p.client, p.day, o.object_type, o.object_id, o.name FROM pairs p
+        JOIN objects o ON o.client = p.client AND o.snapshot_date = p.day),
+prev AS (SELECT p.client, p.day, o.object_type, o.object_id, o.name FROM pairs p
+         JOIN objects o ON o.client = p.client AND o.snapshot_date = p.prev_day)
+SELECT coalesce(c.client, p.client) AS client, coalesce(c.day, p.day) AS snapshot_date,
+       CASE WHEN p.object_id IS NULL THEN 'added' WHEN c.object_id IS NULL THEN 'removed' ELSE 'renamed' END AS change,
+       coalesce(c.object_type, p.object_type) AS object_type, coalesce(c.object_id, p.object_id) AS object_id,
+       p.name AS old_name, c.name AS new_name
+FROM cur c FULL OUTER JOIN prev p
+  ON c.client = p.client AND c.day = p.day AND c.object_type = p.object_type AND c.object_id = p.object_id
+WHERE p.object_id IS NULL OR c.object_id IS NULL OR c.name IS DISTINCT FROM p.name
+"""
+
+REPORT_CATALOG = f"""
+WITH {_SCAN}, {_DIMENSIONS},
+latest_dims AS (SELECT d.* FROM dim_attrs d JOIN latest l ON l.client = d.client AND l.latest_day = d.snapshot_date),
+reports AS (
+  SELECT client, snapshot_date, object_id AS report_id, name_attr AS report_name, dataset_attr AS dataset_id,
+         row_number() OVER (PARTITION BY client, object_id
+                            ORDER BY name_attr IS NULL, name_attr, dataset_attr NULLS FIRST) AS rn
+  FROM latest_dims WHERE collection = 'reports'
+),
+homes AS (SELECT client, snapshot_date, objectID AS report_id, min(workspaceID) AS workspace_id
+          FROM content WHERE objectType = 'report' GROUP BY ALL),
+ws_names AS (SELECT client, snapshot_date, workspace_id, min(w ->> 'name') AS workspace_name
+             FROM ws WHERE workspace_id IS NOT NULL GROUP BY ALL),
+ds_names AS (SELECT client, snapshot_date, object_id AS dataset_id, min(name_attr) AS dataset_name
+             FROM latest_dims WHERE collection = 'datasets' GROUP BY ALL)
+SELECT r.client, r.report_id, r.report_name, h.workspace_id, w.workspace_name, r.dataset_id, d.dataset_name
+FROM reports r
+LEFT JOIN homes h ON h.client = r.client AND h.snapshot_date = r.snapshot_date AND h.report_id = r.report_id
+LEFT JOIN ws_names w ON w.client = r.client AND w.snapshot_date = r.snapshot_date AND w.workspace_id = h.workspace_id
+LEFT JOIN ds_names d ON d.client = r.client AND d.snapshot_date = r.snapshot_date AND d.dataset_id = r.dataset_id
+WHERE r.rn = 1
+"""
+
+GOLD_DIM_USERS = f"""
+WITH {_SCAN},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY client, graphId
+                               ORDER BY snapshot_date, emailAddress NULLS FIRST, displayName NULLS FIRST) AS rn
+  FROM silver_users
+)
+SELECT client, graphId, emailAddress, displayName, snapshot_date AS first_loaded FROM ranked WHERE rn = 1
+"""
+
+GOLD_FACT_USER_ACCESS = f"""
+WITH {_SCAN}
+SELECT client, userID, objectID, accessType, objectType, min(snapshot_date) AS first_loaded
+FROM user_access GROUP BY client, userID, objectID, accessType, objectType
+"""
+
+MERGE_NEW_ROWS = f"""
+WITH {_SCAN},
+target AS (
+  SELECT client, userID, objectID, accessType, objectType, min(snapshot_date) AS first_seen
+  FROM user_access WHERE snapshot_date BETWEEN DATE '2024-01-27' AND DATE '2024-01-29'
+  GROUP BY ALL
+),
+batch AS (SELECT client, userID, objectID, accessType, objectType FROM user_access
+          WHERE snapshot_date = DATE '2024-01-30')
+SELECT * FROM target
+UNION ALL
+SELECT b.*, CAST(NULL AS DATE) AS first_seen FROM batch b
+WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.client IS NOT DISTINCT FROM b.client
+                  AND t.userID IS NOT DISTINCT FROM b.userID AND t.objectID IS NOT DISTINCT FROM b.objectID
+                  AND t.accessType IS NOT DISTINCT FROM b.accessType AND t.objectType IS NOT DISTINCT FROM b.objectType)
+"""
+
+UNUSED_REPORTS = f"""
+WITH {_SCAN},
+reports AS (
+  SELECT c.client, c.objectID AS report_id, min(c.workspaceID) AS workspace_id, l.latest_day
+  FROM content c JOIN latest l ON l.client = c.client AND l.latest_day = c.snapshot_date
+  WHERE c.objectType = 'report' GROUP BY c.client, c.objectID, l.latest_day
+),
+vlatest AS (SELECT client, file_name, max(landed_at) AS landed_at FROM activity_events GROUP BY client, file_name),
+views AS (
+  SELECT e.* FROM activity_events e JOIN vlatest v
+    ON e.client = v.client AND e.file_name = v.file_name AND e.landed_at = v.landed_at
+  WHERE e.Activity = 'ViewReport' AND try_cast(e.CreationTime AS TIMESTAMP) IS NOT NULL
+    AND CAST(try_cast(e.CreationTime AS TIMESTAMP) AS DATE) = e.activity_date
+)
+SELECT r.client, r.report_id, r.workspace_id, max(v.activity_date) AS last_view_date
+FROM reports r LEFT JOIN views v ON v.client = r.client AND v.ReportId = r.report_id
+GROUP BY r.client, r.report_id, r.workspace_id, r.latest_day
+HAVING count(*) FILTER (WHERE v.activity_date BETWEEN r.latest_day - 28 AND r.latest_day) = 0
+"""
+
+TENANT_DAILY_SUMMARY = f"""
+WITH {_SCAN},
+vlatest AS (SELECT client, file_name, max(landed_at) AS landed_at FROM activity_events GROUP BY client, file_name),
+views AS (
+  SELECT e.* FROM activity_events e JOIN vlatest v
+    ON e.client = v.client AND e.file_name = v.file_name AND e.landed_at = v.landed_at
+  WHERE e.Activity = 'ViewReport' AND try_cast(e.CreationTime AS TIMESTAMP) IS NOT NULL
+    AND CAST(try_cast(e.CreationTime AS TIMESTAMP) AS DATE) = e.activity_date
+),
+days AS (SELECT DISTINCT client, snapshot_date AS day FROM scan_results
+         UNION SELECT DISTINCT client, activity_date FROM activity_events),
+w AS (SELECT client, snapshot_date AS day, count(DISTINCT workspace_id) AS n FROM ws GROUP BY ALL),
+o AS (SELECT client, snapshot_date AS day, count(DISTINCT (objectType, objectID)) AS n FROM content GROUP BY ALL),
+g AS (SELECT client, snapshot_date AS day, count(*) AS n FROM user_access GROUP BY ALL),
+u AS (SELECT client, snapshot_date AS day, count(DISTINCT graphId) AS n FROM silver_users GROUP BY ALL),
+v AS (SELECT client, activity_date AS day, count(*) AS n, count(DISTINCT lower(UserId)) AS viewers
+      FROM views GROUP BY ALL)
+SELECT d.client, d.day, coalesce(w.n, 0) AS workspaces, coalesce(o.n, 0) AS objects, coalesce(g.n, 0) AS grants,
+       coalesce(u.n, 0) AS users, coalesce(v.n, 0) AS views, coalesce(v.viewers, 0) AS viewers
+FROM days d
+LEFT JOIN w ON w.client = d.client AND w.day = d.day
+LEFT JOIN o ON o.client = d.client AND o.day = d.day
+LEFT JOIN g ON g.client = d.client AND g.day = d.day
+LEFT JOIN u ON u.client = d.client AND u.day = d.day
+LEFT JOIN v ON v.client = d.client AND v.day = d.day
+"""

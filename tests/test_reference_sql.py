@@ -56,6 +56,13 @@ CASES = {
     "access_changes": (scans.access_changes, scans_sql.ACCESS_CHANGES),
     "workspace_admin_coverage": (scans.workspace_admin_coverage, scans_sql.WORKSPACE_ADMIN_COVERAGE),
     "external_principal_grants": (scans.external_principal_grants, scans_sql.EXTERNAL_PRINCIPAL_GRANTS),
+    "content_changes": (scans.content_changes, scans_sql.CONTENT_CHANGES),
+    "report_catalog": (scans.report_catalog, scans_sql.REPORT_CATALOG),
+    "gold_dim_users": (lake.gold_dim_users, scans_sql.GOLD_DIM_USERS),
+    "gold_fact_user_access": (lake.gold_fact_user_access, scans_sql.GOLD_FACT_USER_ACCESS),
+    "merge_new_rows": (lake.merge_new_rows, scans_sql.MERGE_NEW_ROWS),
+    "unused_reports": (directory.unused_reports, scans_sql.UNUSED_REPORTS),
+    "tenant_daily_summary": (directory.tenant_daily_summary, scans_sql.TENANT_DAILY_SUMMARY),
 }
 
 
