@@ -325,3 +325,51 @@ LEFT JOIN g ON g.client = d.client AND g.day = d.day
 LEFT JOIN u ON u.client = d.client AND u.day = d.day
 LEFT JOIN v ON v.client = d.client AND v.day = d.day
 """
+
+_LINEAGE = """
+latest_elements AS (
+  SELECT e.* FROM elements e JOIN latest l ON l.client = e.client AND l.latest_day = e.snapshot_date
+  WHERE json_type(e.o) = 'OBJECT'
+),
+lineage_reports AS (
+  SELECT client, snapshot_date, object_id AS report_id, o ->> 'datasetId' AS dataset_ref
+  FROM latest_elements WHERE collection = 'reports'
+),
+dataset_sources AS (
+  SELECT DISTINCT client, snapshot_date, object_id AS dataset_id, u ->> 'datasourceInstanceId' AS datasource_id
+  FROM (SELECT *, unnest(CASE WHEN json_type(o, '$.datasourceUsages') = 'ARRAY'
+                                   AND json_array_length(o, '$.datasourceUsages') > 0
+                              THEN json_extract(o, '$.datasourceUsages[*]') ELSE [NULL::JSON] END) AS u
+        FROM latest_elements WHERE collection = 'datasets')
+),
+source_types AS (
+  SELECT client, snapshot_date, x ->> 'datasourceId' AS datasource_id, min(x ->> 'datasourceType') AS datasource_type
+  FROM (SELECT client, snapshot_date, unnest(json_extract(doc, '$.datasourceInstances[*]')) AS x FROM docs
+        WHERE json_type(doc, '$.datasourceInstances') = 'ARRAY')
+  GROUP BY ALL
+)"""
+
+DATASET_LINEAGE = f"""
+WITH {_SCAN}, {_LINEAGE},
+dataset_ids AS (SELECT DISTINCT client, snapshot_date, dataset_id FROM dataset_sources)
+SELECT DISTINCT r.client, r.report_id, d.dataset_id, s.datasource_id, t.datasource_type
+FROM lineage_reports r
+LEFT JOIN dataset_ids d ON d.client = r.client AND d.snapshot_date = r.snapshot_date AND d.dataset_id = r.dataset_ref
+LEFT JOIN dataset_sources s ON s.client = d.client AND s.snapshot_date = d.snapshot_date AND s.dataset_id = d.dataset_id
+LEFT JOIN source_types t ON t.client = s.client AND t.snapshot_date = s.snapshot_date
+  AND t.datasource_id = s.datasource_id
+"""
+
+DATASOURCE_USAGE = f"""
+WITH {_SCAN}, {_LINEAGE},
+uses AS (SELECT * FROM dataset_sources WHERE datasource_id IS NOT NULL),
+links AS (SELECT DISTINCT client, snapshot_date, dataset_ref AS dataset_id, report_id FROM lineage_reports
+          WHERE dataset_ref IS NOT NULL)
+SELECT u.client, u.datasource_id, t.datasource_type, count(DISTINCT u.dataset_id) AS datasets,
+       count(DISTINCT l.report_id) AS reports
+FROM uses u
+LEFT JOIN links l ON l.client = u.client AND l.snapshot_date = u.snapshot_date AND l.dataset_id = u.dataset_id
+LEFT JOIN source_types t ON t.client = u.client AND t.snapshot_date = u.snapshot_date
+  AND t.datasource_id = u.datasource_id
+GROUP BY u.client, u.snapshot_date, u.datasource_id, t.datasource_type
+"""

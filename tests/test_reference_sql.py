@@ -63,6 +63,8 @@ CASES = {
     "merge_new_rows": (lake.merge_new_rows, scans_sql.MERGE_NEW_ROWS),
     "unused_reports": (directory.unused_reports, scans_sql.UNUSED_REPORTS),
     "tenant_daily_summary": (directory.tenant_daily_summary, scans_sql.TENANT_DAILY_SUMMARY),
+    "dataset_lineage": (scans.dataset_lineage, scans_sql.DATASET_LINEAGE),
+    "datasource_usage": (scans.datasource_usage, scans_sql.DATASOURCE_USAGE),
 }
 
 
