@@ -8,7 +8,10 @@ page or piece.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from govlake.llm.boilerplate import remove_boilerplate
+from govlake.llm.contamination import benchmark_matches, covered_words
 from govlake.llm.near_duplicates import near_duplicate_classes
 
 
@@ -19,3 +22,18 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates of each document, and whether it is the one that stays."""
     return near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that many sites share."""
+    return remove_boilerplate(_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document belong to passages of which benchmark items."""
+    found = benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.transform(F.array_distinct(F.filter(F.col("matches")["item"], lambda x: x.isNotNull())), lambda x: x.cast("string")))
+    hit = covered_words(F.col("matches"))
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
