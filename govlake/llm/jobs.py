@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from govlake.llm.boilerplate import remove_boilerplate
 from govlake.llm.contamination import benchmark_matches, covered_words
 from govlake.llm.near_duplicates import near_duplicate_classes
+from govlake.llm.packing import pack_documents
+from govlake.llm.sharding import shuffle_into_shards
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +39,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and place there, in a uniform shuffle with shard sizes at most one apart."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    sized = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shuffle_into_shards(sized).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
