@@ -98,22 +98,27 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np
 def words(column: pa.Array, table: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[Words]:
     """The words of every row. Equal words have equal hashes wherever they stand."""
     for first, offsets, data in chunks(column, limit):
-        folded = table[data]
-        inside = folded != 0
-        begins = inside.copy()
-        begins[1:] &= ~inside[:-1]
-        heads = offsets[:-1][offsets[:-1] < len(data)]
-        begins[heads] = inside[heads]
-        starts = np.flatnonzero(begins)
-        if len(starts):
-            powers, inverses = _powers_up_to(len(data))
-            values = _BYTE_VALUES[folded]
-            values *= powers[: len(data)]
-            values *= inside
-            hashes = mix(np.add.reduceat(values, starts) * inverses[starts])
-        else:
-            hashes = np.zeros(0, np.uint64)
-        yield Words(first, np.searchsorted(starts, offsets), hashes, starts, data, offsets)
+        yield hashed(first, offsets, data, table)
+
+
+def hashed(first: int, offsets: np.ndarray, data: np.ndarray, table: np.ndarray) -> Words:
+    """The words of one chunk."""
+    folded = table[data]
+    inside = folded != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    heads = offsets[:-1][offsets[:-1] < len(data)]
+    begins[heads] = inside[heads]
+    starts = np.flatnonzero(begins)
+    if len(starts):
+        powers, inverses = _powers_up_to(len(data))
+        values = _BYTE_VALUES[folded]
+        values *= powers[: len(data)]
+        values *= inside
+        hashes = mix(np.add.reduceat(values, starts) * inverses[starts])
+    else:
+        hashes = np.zeros(0, np.uint64)
+    return Words(first, np.searchsorted(starts, offsets), hashes, starts, data, offsets)
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
