@@ -286,17 +286,19 @@ def landed_file_inventory(activity_files: DataFrame, cost_files: DataFrame) -> D
         "first_landed_at", "last_landed_at", "landings")
 
 
-def activity_anomalies(timed: DataFrame, baseline_days: int = 28, min_events: int = 5,
+def activity_anomalies(timed: DataFrame, baseline_days: int = 28, min_history: int = 7, min_events: int = 5,
                        z_threshold: float = 3.0) -> DataFrame:
     """Flag user-days whose views or exports far exceed the user's own recent pattern.
 
     For each user, metric (views, exports) and day, the baseline is the mean
     and standard deviation over the previous ``baseline_days`` calendar days,
-    days without events counting as zero. A day is flagged when it has at
+    or over the days since the user's first activity if these are fewer; days
+    without events count as zero. A day is flagged when it has at
     least ``min_events`` events of the metric and lies more than
     ``z_threshold`` standard deviations above the mean (any count above a
-    zero baseline qualifies). Only days after the user's first active day are
-    judged, so a user's first appearance is not an anomaly by itself.
+    zero baseline qualifies). Only days at least ``min_history`` days after the
+    user's first activity are judged: a new user has no pattern yet, while a
+    known user's first export is judged against none so far.
     """
     metrics = F.array(
         F.struct(F.lit("views").alias("metric"), (F.col("Activity") == "ViewReport").alias("hit")),
@@ -309,18 +311,18 @@ def activity_anomalies(timed: DataFrame, baseline_days: int = 28, min_events: in
     day_no = F.datediff(F.col("day"), F.lit(dt.date(1970, 1, 1)))
     w = (Window.partitionBy("client", "user", "metric").orderBy(day_no)
          .rangeBetween(-baseline_days, -1))
-    first = Window.partitionBy("client", "user", "metric")
-    n = float(baseline_days)
-    scored = (daily
+    known = timed.where(F.col("user").isNotNull()).groupBy("client", "user").agg(F.min("day").alias("first_day"))
+    history = F.datediff("day", "first_day")
+    n = F.greatest(F.least(F.lit(baseline_days), history), F.lit(1)).cast("double")
+    scored = (daily.join(known, ["client", "user"])
               .withColumn("s1", F.coalesce(F.sum("events").over(w), F.lit(0)))
               .withColumn("s2", F.coalesce(F.sum(F.col("events") * F.col("events")).over(w), F.lit(0)))
-              .withColumn("first_day", F.min("day").over(first))
               .withColumn("baseline_mean", F.col("s1") / n)
               .withColumn("baseline_std", F.sqrt(F.greatest(F.col("s2") / n - F.col("baseline_mean") ** 2,
                                                             F.lit(0.0))))
               .withColumn("z_score", F.when(F.col("baseline_std") > 0,
                                             (F.col("events") - F.col("baseline_mean")) / F.col("baseline_std"))))
-    flagged = scored.where((F.col("day") > F.col("first_day"))
+    flagged = scored.where((history >= min_history)
                            & (F.col("events") >= min_events)
                            & (F.coalesce(F.col("z_score") > z_threshold,
                                          F.col("events") > F.col("baseline_mean"))))

@@ -274,18 +274,16 @@ def spend_quantiles(series: DataFrame, accuracy: int = 10000) -> DataFrame:
                     "days"))
 
 
-def spend_forecast(series: DataFrame, horizon_days: int = 30, fit_days: int = 90) -> DataFrame:
+def spend_forecast(series: DataFrame, horizon_days: int = 30) -> DataFrame:
     """Forecast daily spend for ``horizon_days`` after each subscription's last day.
 
-    Model: a least-squares linear trend over the last ``fit_days`` days of the
-    zero-filled series plus a day-of-week offset (the mean residual of that
+    Model: a least-squares linear trend over the whole zero-filled series plus a day-of-week offset (the mean residual of that
     weekday). Fitting uses only per-subscription sums, so it is a pair of
     ordinary aggregations with no per-group Python.
     """
     last = series.groupBy("subscription_id").agg(F.max("day_index").alias("last_index"),
                                                  F.max("day").alias("last_day"))
     recent = (series.join(last, "subscription_id")
-              .where(F.col("day_index") > F.col("last_index") - fit_days)
               .withColumn("t", (F.col("day_index") - F.col("last_index")).cast("double"))
               .withColumn("y", F.col("day_cost").cast("double")))
     sums = (recent.groupBy("client", "subscription_id", "last_day")

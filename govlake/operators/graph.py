@@ -4,8 +4,10 @@ Label propagation on the bipartite graph (node, group): every node starts with
 its own id as label; each round a group takes the smallest label of its
 members and each node the smallest label of its groups. Both steps are
 ordinary aggregations with map-side combining, so a group with millions of
-members never has to fit in one task. The loop stops at the fixed point (no
-label changed). Labels are checkpointed every round to keep the plan short.
+members never has to fit in one task. A node then also takes the label of the
+node that its label names, so distances halve and rounds grow with the
+logarithm of the graph's diameter. The loop stops at the fixed point (no label
+changed). Labels are checkpointed every round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ from pyspark.sql import functions as F
 from govlake.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the graph where nodes sharing a group are linked.
 
     ``edges`` has columns client, group_id, node. Output: client, user_id,
     component_id (smallest node id of the component, byte order) and
-    component_size. Raises if no fixed point is reached in ``max_rounds``.
+    component_size.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -31,21 +33,20 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
               .select("client", "node").distinct()
               .withColumn("label", F.col("node"))
               .checkpoint())
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         group_min = (links.join(labels, ["client", "node"])
                      .groupBy("client", "group_id").agg(F.min("label").alias("group_label")))
         offered = (links.join(group_min, ["client", "group_id"])
                    .groupBy("client", "node").agg(F.min("group_label").alias("offer")))
-        updated = (labels.join(offered, ["client", "node"], "left")
-                   .select("client", "node", "label",
-                           F.least("label", F.coalesce("offer", "label")).alias("new_label"))
+        stepped = (labels.join(offered, ["client", "node"], "left")
+                   .select("client", "node", "label", F.least("label", "offer").alias("near")))
+        further = labels.select("client", F.col("node").alias("near"), F.col("label").alias("far"))
+        updated = (stepped.join(further, ["client", "near"], "left")
+                   .select("client", "node", "label", F.least("near", "far").alias("new_label"))
                    .checkpoint())
         changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = updated.select("client", "node", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("client", "label").agg(F.count("*").alias("component_size"))
     return (labels.join(sizes, ["client", "label"])
             .select("client", F.col("node").alias("user_id"),

@@ -92,4 +92,4 @@ def spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-day spend forecast per subscription."""
-    return C.spend_forecast(_series(spark, data_dir), 30, 90)
+    return C.spend_forecast(_series(spark, data_dir), 30)

@@ -90,11 +90,17 @@ def load_activity_days(events: DataFrame, silver_root: str) -> DataFrame:
     return read_partitions(events.sparkSession, path, schema, requested, ACTIVITY_PARTITIONS)
 
 
-def _column_names(names: list[str]) -> dict[str, str]:
-    """Attribute name -> column name, unique without regard to case, free of characters Parquet rejects."""
-    taken: set[str] = {"client", "snapshot_date", "object_type", "object_id"}
-    out: dict[str, str] = {}
-    for name in sorted(names):
+COLUMN_MAP_SCHEMA = "collection string, attribute string, column_name string"
+
+
+def _column_names(names: list[str], known: dict[str, str]) -> dict[str, str]:
+    """Attribute name -> column name: ``known`` ones stay, others get a free one.
+
+    Column names are unique without regard to case and free of characters Parquet rejects.
+    """
+    out = dict(known)
+    taken = {"client", "snapshot_date", "object_type", "object_id", *(c.lower() for c in known.values())}
+    for name in sorted(set(names) - set(known)):
         base = "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in name) or "attr"
         candidate, n = base, 2
         while candidate.lower() in taken:
@@ -104,21 +110,35 @@ def _column_names(names: list[str]) -> dict[str, str]:
     return out
 
 
-def object_tables(dimensions: DataFrame) -> dict[str, DataFrame]:
+def object_tables(dimensions: DataFrame, silver_root: str) -> dict[str, DataFrame]:
     """One wide table per collection name whose columns are the union of its attribute names.
 
-    Only the collection names and their attribute names reach the driver.
+    Which column holds an attribute is kept in the table ``object_columns`` of
+    ``silver_root``, to which new attributes are added, so a column's meaning never
+    depends on what else a run reads. Collections known from earlier runs appear
+    also when they have no rows now. Only names reach the driver.
     """
-    keys = (dimensions.select("collection", F.explode(F.map_keys("attributes")).alias("k"))
-            .distinct().collect())
-    collections = [r[0] for r in dimensions.select("collection").distinct().collect()]
-    tables = {}
-    for collection in sorted(collections):
-        names = _column_names([r["k"] for r in keys if r["collection"] == collection])
+    spark, path = dimensions.sparkSession, f"{silver_root}/object_columns"
+    known: dict[str, dict[str, str]] = {}
+    if path_exists(spark, path):
+        for r in read_parquet(spark, path, COLUMN_MAP_SCHEMA).collect():
+            known.setdefault(r["collection"], {}).update({r["attribute"]: r["column_name"]} if r["attribute"] is not None else {})
+    found: dict[str, list[str]] = {}
+    for r in dimensions.select("collection", F.explode_outer(F.map_keys("attributes")).alias("k")).distinct().collect():
+        found.setdefault(r["collection"], []).extend([r["k"]] if r["k"] is not None else [])
+    tables, added = {}, []
+    for collection in sorted(known.keys() | found.keys()):
+        before = known.get(collection, {})
+        names = _column_names(found.get(collection, []), before)
+        added += [(collection, k, v) for k, v in names.items() if k not in before]
+        if collection not in known:
+            added.append((collection, None, None))
         rows = dimensions.where(F.col("collection") == collection)
         tables[collection] = rows.select(
             "client", "snapshot_date", "object_type", "object_id",
             *[F.try_element_at("attributes", F.lit(k)).alias(v) for k, v in names.items()])
+    if added:
+        spark.createDataFrame(added, COLUMN_MAP_SCHEMA).coalesce(1).write.mode("append").parquet(path)
     return tables
 
 
@@ -148,7 +168,7 @@ def bronze_to_silver(scan_results: DataFrame, workspace_pages: DataFrame, silver
         reports.append(partition_counts(spark, path, schema, requested, DAY_PARTITIONS)
                        .withColumn("table_name", F.lit(name)))
     dims = model.object_dimensions().persist()
-    for collection, df in object_tables(dims).items():
+    for collection, df in object_tables(dims, silver_root).items():
         path = f"{silver_root}/objects/{escape_partition_value(collection)}"
         schema = _write_silver(df, path, requested)
         reports.append(partition_counts(spark, path, schema, requested, DAY_PARTITIONS)
@@ -196,6 +216,8 @@ def load_gold_table(batch: DataFrame, gold_path: str, keys: list[str], order: li
     """
     spark = batch.sparkSession
     if batch.select(day_col).where(F.col(day_col).isNotNull()).limit(1).count() == 0:
+        if not path_exists(spark, gold_path):  # later reads find an empty table
+            merge.insert_only_load(batch, None, keys, day_col, order, table_name)[0].limit(0).write.parquet(gold_path)
         return spark.createDataFrame([], "table_name string, client string, snapshot_date date, "
                                          "rows_seen bigint, rows_added bigint, initial_load boolean")
     gold = read_parquet(spark, gold_path) if path_exists(spark, gold_path) else None
@@ -220,11 +242,13 @@ def silver_to_gold(scan_results: DataFrame, workspace_pages: DataFrame, gold_roo
             audits.append(load_gold_table(batch, f"{gold_root}/{table}", keys, order, table))
         except Exception as exc:
             log.exception("gold load of %s failed", table)
-            errors.append((table, str(exc)[:2000]))
+            errors.append((table, str(exc)))
     model.parsed.unpersist()
     if errors:
         spark.createDataFrame(errors, "table_name string, error string").write.mode("append") \
             .json(f"{gold_root}/load_errors")
+    if not audits:
+        raise RuntimeError("no gold table could be loaded: " + "; ".join(f"{table}: {error}" for table, error in errors))
     audit = audits[0]
     for a in audits[1:]:
         audit = audit.unionByName(a)
@@ -274,16 +298,6 @@ def load_cost_history(cost_responses: DataFrame, gold_path: str) -> DataFrame:
     return read_parquet(spark, gold_path, SPEND_SCHEMA)
 
 
-def load_activity_fact(events: DataFrame, gold_path: str) -> DataFrame:
-    """Append events whose (client, Id) gold has not seen; the earliest landing wins in a batch."""
-    spark = events.sparkSession
-    batch = A.distinct_events(events)
-    if path_exists(spark, gold_path):
-        batch = merge.new_rows(batch, read_parquet(spark, gold_path).select("client", "Id"), ["client", "Id"])
-    batch.write.mode("append").parquet(gold_path)
-    return read_parquet(spark, gold_path)
-
-
 # ---- jobs over a landed-data folder, writing into a new run folder ----
 
 
@@ -404,6 +418,6 @@ def object_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = scans.ScanModel(landed.scan_results).object_dimensions().checkpoint()
     requested = landed.scan_results.select(*DAY_PARTITIONS).distinct()
     root = run_folder(spark, "silver")
-    for collection, table in object_tables(dims).items():
+    for collection, table in object_tables(dims, root).items():
         _write_silver(table, f"{root}/objects/{escape_partition_value(collection)}", requested)
     return dims

@@ -1,9 +1,9 @@
 """Streaming jobs run to completion over a landed-data folder.
 
 The activity table of the folder is the stream source (in production each
-landing adds a file to the folder); the job processes everything available,
-stops, and returns its final output. Checkpoints and outputs go to a new run
-folder under the session's checkpoint root.
+landing adds a file to it); the job processes everything available, stops, and
+returns its final output. Checkpoints and outputs go to a new run folder under
+the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -13,24 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from govlake.session import prepare, run_folder
 from govlake.streaming import activities as S
 
-ACTIVITY_FILES = "activity_events.parquet"
+# As a pattern, the name stands for a table that is one file as well as for a folder of files.
+ACTIVITY_FILES = "activity_events.parque[t]"
 
 
-def incremental_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_activities(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Gold activity fact after streaming every landed activity file: each event once."""
     prepare(spark)
     root = run_folder(spark, "activity-stream")
-    query = S.start_activity_fact_stream(spark, data_dir, f"{root}/fact_activities", f"{root}/checkpoint",
-                                         file_glob=ACTIVITY_FILES)
-    query.awaitTermination()
+    S.start_activity_fact_stream(spark, f"{data_dir}/{ACTIVITY_FILES}", f"{root}/fact_activities", f"{root}/checkpoint",
+                                 max_files_per_trigger).awaitTermination()
     return S.read_activity_fact(spark, f"{root}/fact_activities")
 
 
-def report_views_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_views_hourly_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly view counts per tenant and report after streaming every landed activity file."""
-    prepare(spark)
-    root = run_folder(spark, "hourly-stream")
-    query = S.start_hourly_view_stream(spark, data_dir, f"{root}/partials", f"{root}/checkpoint",
-                                       file_glob=ACTIVITY_FILES)
-    query.awaitTermination()
-    return S.hourly_view_counts(spark, f"{root}/partials")
+    return S.hourly_view_counts(incremental_activities(spark, data_dir, max_files_per_trigger))

@@ -39,9 +39,12 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return reader.parquet(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read JSON documents or JSON Lines with a declared schema; a file holding one array works too."""
-    return spark.read.schema(schema).option("multiLine", "true").json(path)
+def read_json(spark: SparkSession, path: str, schema: StructType | str, documents: bool = False) -> DataFrame:
+    """Read JSON with a declared schema: one record for each line, or with ``documents`` whole files.
+
+    A whole file holds one object, or one array whose elements are the records.
+    """
+    return spark.read.schema(schema).option("multiLine", str(documents).lower()).option("mode", "FAILFAST").json(path)
 
 
 def write_json(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:

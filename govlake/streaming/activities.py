@@ -1,110 +1,72 @@
 """Structured Streaming loads of landed activity files.
 
 ``start_activity_fact_stream`` keeps the gold activity fact current as files
-land: every micro-batch keeps one row per (client, Id) from its earliest
-landing and appends only keys gold does not hold yet. The anti join against
-gold makes a replayed batch harmless, so the checkpoint alone gives
-exactly-once results across restarts. No watermark is used: files arrive up
-to 28 days late and none may be dropped.
-
-``start_hourly_view_stream`` counts report views in hourly event-time windows.
-Duplicate landings of an event are removed by streaming de-duplication whose
-state the 29-day watermark bounds. Each micro-batch writes its
-per-(window, report, viewer) partial counts under its batch id (overwriting
-on replay); the final counts add the partials up, so distinct viewers stay
-exact without holding viewer sets in streaming state.
+land. Every micro-batch is reduced to one row per (client, Id), its earliest
+landing, and stored under its stream's name and batch number, so a replayed
+batch replaces itself. Reading the fact picks the earliest landing over all
+batches: a file that landed earlier but is read later still wins, and no batch
+has to read or rewrite gold. No watermark is used: files arrive up to 28 days
+late, in any order, and none may be dropped.
+
+Hourly view counts are windows over the same fact, so each event counts once
+whatever batch brought it.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from govlake.functions.scalars import user_key, utc_instant
 from govlake.operators import activity as A
-from govlake.operators.merge import new_rows
-from govlake.sources.lake import path_exists, read_parquet
+from govlake.sources.lake import read_parquet
 from govlake.sources.tables import LANDED_SCHEMAS
 
 FACT_SCHEMA = ("client string, Id string, activity_date date, CreationTime string, Activity string, "
                "UserId string, ReportId string, WorkspaceId string, IsSuccess boolean, "
                "first_landed_at timestamp")
-PARTIAL_SCHEMA = ("client string, ReportId string, window_start timestamp, window_end timestamp, "
-                  "viewer string, views bigint, batch_id bigint")
-
 
-def activity_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed activity files in ``source_dir`` as a stream, with the declared landed schema."""
+def activity_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed activity files in ``source`` (a folder or a path pattern) as a stream, with the declared landed schema."""
     reader = spark.readStream.schema(LANDED_SCHEMAS["activity_events"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
-def append_new_events(batch: DataFrame, gold_path: str) -> None:
-    """Append the batch's events whose (client, Id) gold has not seen."""
-    spark = batch.sparkSession
-    events = A.distinct_events(batch)
-    if path_exists(spark, gold_path):
-        events = new_rows(events, read_parquet(spark, gold_path, FACT_SCHEMA), ["client", "Id"])
-    events.write.mode("append").parquet(gold_path)
+def store_batch(batch: DataFrame, gold_path: str, name: str) -> None:
+    """Store the earliest landing of each of the batch's events, replacing what ``name`` stored before."""
+    A.distinct_events(batch).write.mode("overwrite").parquet(f"{gold_path}/batch={name}")
 
 
-def start_activity_fact_stream(spark: SparkSession, source_dir: str, gold_path: str, checkpoint: str,
-                               file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                               available_now: bool = True) -> StreamingQuery:
+def start_activity_fact_stream(spark: SparkSession, source: str, gold_path: str, checkpoint: str,
+                               max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the incremental gold activity load; ``available_now`` processes what has landed and stops."""
-    stream = activity_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: append_new_events(df, gold_path)))
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    # A stored empty batch makes the fact readable before the first file lands.
+    store_batch(spark.createDataFrame([], LANDED_SCHEMAS["activity_events"]), gold_path, f"{stream}-start")
+    writer = (activity_stream(spark, source, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: store_batch(df, gold_path, f"{stream}-{batch_id}")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_activity_fact(spark: SparkSession, gold_path: str) -> DataFrame:
-    """The gold activity fact."""
-    return read_parquet(spark, gold_path, FACT_SCHEMA)
-
-
-def hourly_partials(views: DataFrame, batch_id: int) -> DataFrame:
-    """Per (client, report, hour, viewer) view counts of one micro-batch."""
-    w = F.window("creation_ts", "1 hour")
-    return (views.groupBy("client", "ReportId", w.alias("w"), user_key("UserId").alias("viewer"))
+    """The gold activity fact: one row per (client, Id), from its earliest landing over all batches."""
+    stored = read_parquet(spark, gold_path, FACT_SCHEMA).withColumnRenamed("first_landed_at", "landed_at")
+    return A.distinct_events(stored)
+
+
+def hourly_view_counts(fact: DataFrame) -> DataFrame:
+    """Report views and distinct viewers per tenant, report and UTC hour."""
+    hour = F.window("creation_ts", "1 hour")
+    return (fact.where(F.col("Activity") == "ViewReport")
+            .withColumn("creation_ts", utc_instant("CreationTime"))
+            .where(F.col("creation_ts").isNotNull())
+            .groupBy("client", "ReportId", hour.alias("w"), user_key("UserId").alias("viewer"))
             .agg(F.count(F.lit(1)).alias("views"))
-            .select("client", "ReportId", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "viewer", "views",
-                    F.lit(batch_id).cast("bigint").alias("batch_id")))
-
-
-def start_hourly_view_stream(spark: SparkSession, source_dir: str, partials_path: str, checkpoint: str,
-                             file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                             lateness: str = "29 days", available_now: bool = True) -> StreamingQuery:
-    """Start the hourly report-view stream writing per-batch partial counts."""
-    views = (activity_stream(spark, source_dir, file_glob, max_files_per_trigger)
-             .where((F.col("Activity") == "ViewReport") & F.col("Id").isNotNull())
-             .withColumn("creation_ts", utc_instant("CreationTime"))
-             .where(F.col("creation_ts").isNotNull())
-             .withWatermark("creation_ts", lateness)
-             .dropDuplicatesWithinWatermark(["client", "Id"]))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (hourly_partials(batch, batch_id).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(partials_path))
-
-    writer = views.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def hourly_view_counts(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Final hourly counts from the stream's partials: views and exact distinct viewers."""
-    if not path_exists(spark, partials_path):
-        return spark.createDataFrame([], "client string, ReportId string, window_start timestamp, "
-                                         "window_end timestamp, views bigint, viewers bigint")
-    return (read_parquet(spark, partials_path, PARTIAL_SCHEMA)
-            .groupBy("client", "ReportId", "window_start", "window_end")
-            .agg(F.sum("views").cast("bigint").alias("views"), F.countDistinct("viewer").alias("viewers")))
+            .groupBy("client", "ReportId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"))
+            .agg(F.sum("views").cast("bigint").alias("views"), F.count("viewer").alias("viewers")))

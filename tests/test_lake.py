@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from govlake.operators import scans
 from govlake.plans import lake
-from govlake.sources.lake import read_parquet, replace_partitions
+from govlake.sources.lake import read_json, read_parquet, replace_partitions, write_json
 from govlake.sources.tables import read_landed
 from govlake.streaming import activities as S
 
@@ -89,6 +91,60 @@ def test_activity_stream_with_restarts_equals_the_batch_result(spark):
     assert S.read_activity_fact(spark, gold).count() == batch.count()
 
 
+def _landed_event(landed: dt.datetime, user: str) -> dict:
+    """An activity row made up for the test; columns left out are null."""
+    return {"client": "t1", "activity_date": dt.date(2024, 1, 5), "file_name": "f", "landed_at": landed, "Id": "e1",
+            "CreationTime": "2024-01-05T10:30:00Z", "Activity": "ViewReport", "UserId": user, "ReportId": "r1"}
+
+
+def test_streams_keep_the_earliest_landing_whichever_file_is_read_first(spark):
+    from govlake.plans import streams
+    from govlake.sources.tables import LANDED_SCHEMAS
+
+    data_dir, schema = new_dir(), LANDED_SCHEMAS["activity_events"]
+    for day, user in ((9, "late@x"), (5, "early@x")):
+        row = _landed_event(dt.datetime(2024, 1, day), user)
+        names = [f.name for f in schema.fields] if not isinstance(schema, str) else spark.createDataFrame([], schema).columns
+        (spark.createDataFrame([tuple(row.get(n) for n in names)], schema).coalesce(1)
+         .write.mode("append").parquet(f"{data_dir}/activity_events.parquet"))
+        time.sleep(1)  # files are read by age
+    fact = streams.incremental_activities(spark, data_dir, max_files_per_trigger=1).collect()
+    assert [(r["UserId"], r["first_landed_at"].day) for r in fact] == [("early@x", 5)]
+    hours = streams.report_views_hourly_stream(spark, data_dir, max_files_per_trigger=1).collect()
+    assert [(r["window_start"].hour, r["views"], r["viewers"]) for r in hours] == [(10, 1, 1)]
+
+
+def test_object_columns_keep_their_meaning_and_lost_collections_stay_listed(spark):
+    root, schema = new_dir(), "client string, snapshot_date date, collection string, object_type string, object_id string, attributes map<string,string>"
+    row = lambda collection, attributes: ("t1", dt.date(2024, 1, 5), collection, "x", "1", attributes)
+    first = lake.object_tables(spark.createDataFrame([row("reports", {"id": "1"}), row("notebooks", {"id": "2"})], schema), root)
+    second = lake.object_tables(spark.createDataFrame([row("reports", {"id": "1", "Id": "3"})], schema), root)
+    assert first["reports"].first()["id"] == "1"
+    assert second["reports"].drop("Id_2").first()["id"] == "1" and second["reports"].first()["Id_2"] == "3"
+    assert second["notebooks"].count() == 0
+
+
+def test_json_round_trips(spark):
+    path, schema = new_dir(), "a int, b string"
+    rows = [(i, f"x {i}") for i in range(10)]
+    write_json(spark.createDataFrame(rows, schema).coalesce(1), f"{path}/lines")
+    assert sorted(map(tuple, read_json(spark, f"{path}/lines", schema).collect())) == rows
+    for name, text, n in (("array", '[\n {"a": 1, "b": "é"},\n {"a": 2}\n]', 2), ("object", '{\n "a": 1\n}', 1)):
+        Path(f"{path}/{name}.json").write_text(text, encoding="utf-8")
+        assert read_json(spark, f"{path}/{name}.json", schema, documents=True).count() == n
+
+
+def test_anomalies_spare_steady_users_and_flag_a_first_bulk_export(spark):
+    from govlake.operators.activity import activity_anomalies
+
+    # Users and events are made up for the test.
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    rows = [("t1", "steady", day(n), "ViewReport") for n in range(20) for _ in range(10)]
+    rows += [("t1", "steady", day(15), "ExportReport")] * 50 + [("t1", "new", day(3), "ViewReport")] * 50
+    found = activity_anomalies(spark.createDataFrame(rows, "client string, user string, day date, Activity string")).collect()
+    assert [(r["user"], r["day"], r["metric"]) for r in found] == [("steady", day(15), "exports")]
+
+
 def test_bronze_to_silver_reports_every_fixed_table(spark):
     from tests.conftest import landed_dirs
 
