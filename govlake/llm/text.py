@@ -131,7 +131,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(n) - found.bounds[:-1][rows]
     runs = np.minimum(counts, size)
     total = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         part = mix(found.hashes[k:] + np.uint64((_BASE * (2 * k + 1)) & _MASK)) if k else mix(found.hashes + np.uint64(_BASE))
         total[: n - k] += np.where(k < runs[rows[: n - k]], part, np.uint64(0))
     kept = place <= counts[rows] - runs[rows]
