@@ -1,29 +1,20 @@
 """Access-governance questions answered from the silver scan tables.
 
 Inputs are the DataFrames produced by ``govlake.operators.scans``. Day-over-day
-comparisons pair each snapshot day with the previous one through a small
-calendar of (client, previous day, day), then use anti joins on the full row
-key, so no per-tenant data is ever gathered into a single task.
+comparisons count each row for its own snapshot day and for the next one, so
+one grouping by the full row key finds what only one of two days holds.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from govlake.functions.scalars import json_array, json_string
+from govlake.functions.scalars import access_right, json_array, json_members, json_string
 
 GRANT_COLUMNS = ["userID", "objectID", "accessType", "objectType"]
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]):
-    """Equality on each (left column, right column) pair where null equals null."""
-    conds = [left[a].eqNullSafe(right[b]) for a, b in pairs]
-    return reduce(lambda x, y: x & y, conds)
-
-
 def consecutive_days(day_rows: DataFrame, day_col: str = "snapshot_date") -> DataFrame:
     """(client, prev_day, day) for each day of a client after its first.
 
@@ -42,30 +33,36 @@ def _on_day(rows: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
     return joined.drop("snapshot_date")
 
 
-def snapshot_diff(rows: DataFrame, key_cols: list[str], day_rows: DataFrame,
-                  added: str = "added", removed: str = "removed") -> DataFrame:
-    """Rows present on a day but not the previous one, and the reverse, by exact key.
+def present_on_pairs(rows: DataFrame, key_cols: list[str], day_rows: DataFrame) -> DataFrame:
+    """Where each key is found in each pair of consecutive days: ``now``, ``before`` or both.
 
     ``rows`` has client, snapshot_date and ``key_cols``; ``day_rows`` decides
-    which days exist. Output: client, snapshot_date (the later day), change and
-    the key columns. Keys compare null-safe.
+    which days exist. Output: client, snapshot_date (the later day), the key
+    columns, now and before. Every row is emitted once for its own day and once
+    for the next, and one grouping brings both sides together (null equals null).
     """
-    pairs = consecutive_days(day_rows)
-    keyed = rows.select("client", "snapshot_date", *key_cols).distinct()
-    cur = _on_day(keyed, pairs, "day")          # keys present on the later day
-    prev = _on_day(keyed, pairs, "prev_day")    # keys present on the earlier day
+    days = day_rows.select("client", "snapshot_date").distinct()
+    in_order = Window.partitionBy("client").orderBy("snapshot_date")
+    calendar = days.select("client", "snapshot_date", F.lag("snapshot_date").over(in_order).isNotNull().alias("compared"),
+                           F.lead("snapshot_date").over(in_order).alias("next_day"))
+    sides = F.array(
+        F.struct(F.when(F.col("compared"), F.col("snapshot_date")).alias("day"), F.lit(True).alias("is_now")),
+        F.struct(F.col("next_day").alias("day"), F.lit(False).alias("is_now")))
+    return (rows.join(calendar, ["client", "snapshot_date"])
+            .select("client", F.explode(sides).alias("side"), *key_cols)
+            .where(F.col("side.day").isNotNull())
+            .groupBy("client", F.col("side.day").alias("snapshot_date"), *key_cols)
+            .agg(F.bool_or("side.is_now").alias("now"), F.bool_or(~F.col("side.is_now")).alias("before")))
 
-    cur_a, prev_a = cur.alias("c"), prev.alias("p")
-    match_cols = [("client", "client"), ("day", "day"), ("prev_day", "prev_day")] + \
-        [(k, k) for k in key_cols]
-    new_rows = cur_a.join(prev_a, null_safe_condition(cur_a, prev_a, match_cols), "left_anti")
-    gone_rows = prev_a.join(cur_a, null_safe_condition(prev_a, cur_a, match_cols), "left_anti")
 
-    def labelled(frame: DataFrame, change: str) -> DataFrame:
-        return frame.select(F.col("client"), F.col("day").alias("snapshot_date"),
-                            F.lit(change).alias("change"), *key_cols)
+def snapshot_diff(rows: DataFrame, key_cols: list[str], day_rows: DataFrame,
+                  added: str = "added", removed: str = "removed") -> DataFrame:
+    """Rows present on a day but not the previous one, and the reverse, by exact key.
 
-    return labelled(new_rows, added).unionByName(labelled(gone_rows, removed))
+    Output: client, snapshot_date (the later day), change and the key columns.
+    """
+    return (present_on_pairs(rows, key_cols, day_rows).where(F.col("now") != F.col("before"))
+            .select("client", "snapshot_date", F.when(F.col("now"), added).otherwise(removed).alias("change"), *key_cols))
 
 
 def access_changes(user_access: DataFrame, scan_results: DataFrame) -> DataFrame:
@@ -73,6 +70,29 @@ def access_changes(user_access: DataFrame, scan_results: DataFrame) -> DataFrame
     return snapshot_diff(user_access, GRANT_COLUMNS, scan_results)
 
 
+def report_owner_changes(elements: DataFrame, scan_results: DataFrame) -> DataFrame:
+    """Report owners gained and lost between consecutive snapshot days of each tenant.
+
+    ``owners_left`` counts the report's owners on the later day and
+    ``report_present`` tells whether the report still exists then. Each report
+    also yields a row without owner, so presence and owners come from one
+    reading of the scans.
+    """
+    reports = elements.where(F.col("members").isNotNull() & F.col("object_id").isNotNull() & (F.col("object_type") == "report"))
+    people = F.filter(F.transform(json_array("element", "$.users"), lambda p: F.when(
+        access_right(json_members(p)) == "Owner", json_string(p, "$.graphId"))), lambda x: x.isNotNull())
+    holders = reports.select("client", "snapshot_date", F.col("object_id").alias("report_id"), F.explode(F.concat(
+        F.array(F.lit(None).cast("string")), F.coalesce(people, F.array().cast("array<string>")))).alias("user_id"))
+    report_day = Window.partitionBy("client", "snapshot_date", "report_id")
+    is_owner = F.col("user_id").isNotNull()
+    return (present_on_pairs(holders, ["report_id", "user_id"], scan_results)
+            .withColumn("owners_left", F.count_if(F.col("now") & is_owner).over(report_day))
+            .withColumn("report_present", F.bool_or(F.col("now") & ~is_owner).over(report_day))
+            .where(is_owner & (F.col("now") != F.col("before")))
+            .select("client", "snapshot_date", "report_id", "user_id",
+                    F.when(F.col("now"), "gained").otherwise("lost").alias("change"), "owners_left", "report_present"))
+
+
 def object_names(dimensions: DataFrame) -> DataFrame:
     """Per tenant-day object: the smallest non-null ``name`` or ``displayName`` attribute."""
     names = dimensions.select(

@@ -132,15 +132,13 @@ def rolling_active_users(timed: DataFrame, window_days: int = 28) -> DataFrame:
     (from an active day until ``window_days - 1`` days later or the day
     before their next active day, whichever comes first), so every
     (user, covered day) is emitted exactly once and a plain count suffices.
+    Days after the tenant's span drop out when the counts meet the calendar.
     """
     user_days = timed.where(F.col("user").isNotNull()).select("client", "user", "day").distinct()
     span = timed.groupBy("client").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     nxt = F.lead("day").over(Window.partitionBy("client", "user").orderBy("day"))
-    covered = (user_days.withColumn("next_day", nxt)
-               .join(span, "client")
-               .withColumn("until", F.least(F.date_add("day", window_days - 1),
-                                            F.coalesce(F.date_sub("next_day", 1), F.col("last_day")),
-                                            F.col("last_day")))
+    until = F.least(F.date_add("day", window_days - 1), F.date_sub(nxt, 1))
+    covered = (user_days.withColumn("until", until)
                .select("client", F.explode(F.sequence("day", "until")).alias("day")))
     counts = covered.groupBy("client", "day").agg(F.count(F.lit(1)).alias("active_28d"))
     calendar = span.select("client", F.explode(F.sequence("first_day", "last_day")).alias("day"))
@@ -221,13 +219,13 @@ def late_activity_files(events: DataFrame) -> DataFrame:
 
 def duplicate_event_audit(events: DataFrame) -> DataFrame:
     """Event ids occurring in more than one row, with how they repeat."""
-    others = [c for c in events.columns if c != "landed_at"]
+    row = F.struct(*[c for c in events.columns if c != "landed_at"])
     return (events.where(F.col("Id").isNotNull())
             .groupBy("client", "Id")
             .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.countDistinct("landed_at").alias("landings"),
-                 F.countDistinct("file_name").alias("files"),
-                 (F.countDistinct(F.struct(*others)) == 1).alias("identical"))
+                 F.size(F.collect_set("landed_at")).cast("bigint").alias("landings"),
+                 F.size(F.collect_set("file_name")).cast("bigint").alias("files"),
+                 F.min(row).eqNullSafe(F.max(row)).alias("identical"))
             .where(F.col("occurrences") > 1))
 
 

@@ -154,16 +154,15 @@ def resolve_newest(candidates: DataFrame) -> DataFrame:
 def daily_cost(usage: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFrame:
     """Exact usage cost per subscription, day, resource group, type and meter in a date range.
 
-    Rows sharing a record id are one record. Both aggregations run on one
-    hash partitioning by the group key (a record's copies share its key), so
-    the copies collapse and the sums finish without a second shuffle.
+    Rows sharing a record id are one record. Copies collapse by key and record
+    id, which spreads the records of a busy key over all tasks; the sums then
+    combine before their own shuffle.
     """
     keyed = (usage.where(F.col("usage_date").between(F.lit(from_date), F.lit(to_date)))
              .select("client", "subscription_id", "usage_date",
                      F.lower("ResourceGroupName").alias("resource_group"),
                      "ResourceType", "MeterCategory", "record_id", "Cost"))
-    records = (keyed.repartition(*SPEND_KEY)
-               .groupBy(*SPEND_KEY, "record_id")
+    records = (keyed.groupBy(*SPEND_KEY, "record_id")
                .agg(F.min("client").alias("client"), F.max("Cost").alias("Cost")))
     return (records.groupBy(*SPEND_KEY)
             .agg(F.min("client").alias("client"),
@@ -202,6 +201,31 @@ def spend_by_tenant_month(history: DataFrame) -> DataFrame:
                  F.countDistinct("usage_date").alias("days")))
 
 
+def resource_group_trend(history: DataFrame) -> DataFrame:
+    """Monthly spend per resource group and currency, with its change from the month before.
+
+    A group's months run from its first one with spend to the latest in which its
+    tenant has any in that currency. Months without spend cost 0: each row fills
+    the months up to the group's next row.
+    """
+    group = ["client", "Currency", "resource_group"]
+    monthly = (history.groupBy(*group, F.trunc("usage_date", "month").alias("month"))
+               .agg(F.sum("cost").cast("decimal(38,6)").alias("cost")))
+    latest = (history.groupBy(F.col("client").alias("_client"), F.col("Currency").alias("_currency"))
+              .agg(F.trunc(F.max("usage_date"), "month").alias("latest")))
+    in_order = Window.partitionBy(*group).orderBy("month")
+    until = F.coalesce(F.add_months("next_month", -1), F.col("latest"))
+    filled = (monthly.withColumn("next_month", F.lead("month").over(in_order))
+              .join(latest, F.col("client").eqNullSafe(F.col("_client")) & F.col("Currency").eqNullSafe(F.col("_currency")))
+              .select(*group, "cost", F.posexplode(F.sequence(F.col("month"), until, F.expr("INTERVAL 1 MONTH"))).alias("gap", "month"))
+              .withColumn("cost", F.when(F.col("gap") == 0, F.col("cost")).otherwise(F.lit(0).cast("decimal(38,6)"))))
+    change = (F.col("cost") - F.col("previous_cost")).cast("decimal(38,6)")
+    return (filled.withColumn("previous_cost", F.lag("cost").over(in_order))
+            .select(*group, "month", "cost", "previous_cost", change.alias("change"),
+                    F.when(F.col("previous_cost") > 0, change.cast("double") / F.col("previous_cost").cast("double"))
+                    .alias("change_ratio")))
+
+
 # Names of the rollup levels, keyed by the grouping id over
 # (client, subscription_id, ResourceType, MeterCategory).
 ROLLUP_LEVELS = {0: "sub_type_meter", 1: "sub_type", 3: "sub", 7: "client"}

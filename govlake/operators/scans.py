@@ -8,7 +8,8 @@ project) except the de-duplications the silver tables require, so a whole
 lake of scans flattens in one pass with no data brought to the driver.
 
 Row identity: scan rows landed twice under one ``scan_id`` are the same scan
-and are read once.
+and are read once. Finding copies shuffles the documents, so it is left out
+where the result is a set anyway.
 """
 
 from __future__ import annotations
@@ -43,9 +44,9 @@ def latest_snapshot_rows(scan_results: DataFrame) -> DataFrame:
     return scan_results.join(latest, SCAN_KEYS, "left_semi")
 
 
-def parse_scans(scan_results: DataFrame) -> DataFrame:
-    """One row per distinct scan with its parsed document; unparseable bodies dropped."""
-    scans = scan_results.dropDuplicates(["scan_id"])
+def parse_scans(scan_results: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """One row per scan with its parsed document; unparseable bodies dropped."""
+    scans = scan_results.dropDuplicates(["scan_id"]) if drop_copies else scan_results
     return (scans.select("client", "snapshot_date", "batch_no", "scan_id",
                          parse_document("body").alias("doc"))
             .where(F.col("doc").isNotNull()))
@@ -219,11 +220,12 @@ class ScanModel:
     """The flattened views of a set of scan results, built once per job.
 
     ``parsed`` is persisted when ``cache`` is set, so that a job writing many
-    silver tables decodes each landed document once.
+    silver tables decodes each landed document once. Without ``drop_copies``,
+    rows of scans landed twice repeat: for jobs that only take distinct values.
     """
 
-    def __init__(self, scan_results: DataFrame, cache: bool = False):
-        self.parsed = parse_scans(scan_results)
+    def __init__(self, scan_results: DataFrame, cache: bool = False, drop_copies: bool = True):
+        self.parsed = parse_scans(scan_results, drop_copies)
         if cache:
             self.parsed = self.parsed.persist()
         self.workspaces = scanned_workspaces(self.parsed)

@@ -66,6 +66,11 @@ def spend_by_tenant_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.spend_by_tenant_month(spend_history(spark, data_dir))
 
 
+def spend_by_resource_group_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per resource group with its change from the month before."""
+    return C.resource_group_trend(spend_history(spark, data_dir))
+
+
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend totals with subtotals by subscription, resource type and meter."""
     return C.spend_rollup(daily_cost(spark, data_dir))

@@ -66,7 +66,7 @@ def idle_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def disabled_users_with_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disabled directory accounts that still hold grants."""
     landed = _landed(spark, data_dir)
-    model = scans.ScanModel(scans.latest_snapshot_rows(landed.scan_results))
+    model = scans.ScanModel(scans.latest_snapshot_rows(landed.scan_results), drop_copies=False)
     return G.disabled_users_with_access(pages.directory_users(landed.directory_pages),
                                         landed.directory_pages, model.user_access(), landed.scan_results)
 
@@ -81,7 +81,7 @@ def capacity_view_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenant_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant and day: workspaces, objects, grants, users, views and viewers."""
     landed = _landed(spark, data_dir)
-    model = scans.ScanModel(landed.scan_results)
+    model = scans.ScanModel(landed.scan_results, drop_copies=False)
     return G.tenant_daily_summary(landed.scan_results, landed.activity_events, model.workspaces,
                                   model.workspace_content(), model.user_access(), model.silver_users(),
                                   report_views(landed.activity_events))
@@ -90,7 +90,7 @@ def tenant_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def unused_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reports with no views in the 29 days up to the latest snapshot."""
     landed = _landed(spark, data_dir)
-    model = scans.ScanModel(scans.latest_snapshot_rows(landed.scan_results))
+    model = scans.ScanModel(scans.latest_snapshot_rows(landed.scan_results), drop_copies=False)
     return G.unused_reports(model.workspace_content(), landed.scan_results,
                             report_views(landed.activity_events), 29)
 
@@ -98,7 +98,7 @@ def unused_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def grants_without_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest report grants whose holder never viewed the report."""
     landed = _landed(spark, data_dir)
-    model = scans.ScanModel(scans.latest_snapshot_rows(landed.scan_results))
+    model = scans.ScanModel(scans.latest_snapshot_rows(landed.scan_results), drop_copies=False)
     return G.grants_without_use(model.user_access(), landed.scan_results, model.silver_users(),
                                 pages.directory_users(landed.directory_pages), landed.directory_pages,
                                 report_views(landed.activity_events))
@@ -107,7 +107,33 @@ def grants_without_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def views_without_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report views by principals holding no grant on the report or its workspace."""
     landed = _landed(spark, data_dir)
-    model = scans.ScanModel(landed.scan_results)
-    reach = access.report_reach(model.user_access(), model.workspace_content())
+    model = scans.ScanModel(landed.scan_results, drop_copies=False)
     logins = G.principal_logins(pages.directory_users(landed.directory_pages), model.silver_users())
-    return G.views_without_access(report_views(landed.activity_events), reach, landed.scan_results, logins)
+    return G.views_without_access(report_views(landed.activity_events), model.user_access(), model.workspace_content(),
+                                  landed.scan_results, logins)
+
+
+def department_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people of each department view reports, and how often."""
+    landed = _landed(spark, data_dir)
+    latest = G.on_latest_day(landed.directory_pages, G.latest_day(landed.directory_pages))
+    return G.department_adoption(pages.directory_users(latest), report_views(landed.activity_events))
+
+
+def scan_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed workspaces that no scan of their day returned, to be scanned again."""
+    landed = _landed(spark, data_dir)
+    return G.scan_coverage(pages.workspace_rows(landed.workspace_pages),
+                           scans.ScanModel(landed.scan_results, drop_copies=False).workspaces)
+
+
+def licence_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost of the licences each tenant holds per product, by the landed price lists."""
+    return G.licence_cost_allocation(licence_counts_by_sku(spark, data_dir), _landed(spark, data_dir).sku_prices)
+
+
+def workspace_capacity_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workspaces that moved between dedicated capacities over all listings, archived ones included."""
+    landed = _landed(spark, data_dir)
+    return G.capacity_moves(pages.workspace_rows(landed.workspace_archive_pages)
+                            .unionByName(pages.workspace_rows(landed.workspace_pages)))

@@ -18,9 +18,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from govlake.operators import activity as A
 from govlake.operators import costs as C
@@ -110,6 +110,15 @@ def _column_names(names: list[str], known: dict[str, str]) -> dict[str, str]:
     return out
 
 
+def _object_columns(spark: SparkSession, silver_root: str) -> dict[str, dict[str, str]]:
+    """The column of each attribute, for each collection stored so far."""
+    path, known = f"{silver_root}/object_columns", {}
+    if path_exists(spark, path):
+        for r in read_parquet(spark, path, COLUMN_MAP_SCHEMA).collect():
+            known.setdefault(r["collection"], {}).update({r["attribute"]: r["column_name"]} if r["attribute"] is not None else {})
+    return known
+
+
 def object_tables(dimensions: DataFrame, silver_root: str) -> dict[str, DataFrame]:
     """One wide table per collection name whose columns are the union of its attribute names.
 
@@ -119,10 +128,7 @@ def object_tables(dimensions: DataFrame, silver_root: str) -> dict[str, DataFram
     also when they have no rows now. Only names reach the driver.
     """
     spark, path = dimensions.sparkSession, f"{silver_root}/object_columns"
-    known: dict[str, dict[str, str]] = {}
-    if path_exists(spark, path):
-        for r in read_parquet(spark, path, COLUMN_MAP_SCHEMA).collect():
-            known.setdefault(r["collection"], {}).update({r["attribute"]: r["column_name"]} if r["attribute"] is not None else {})
+    known = _object_columns(spark, silver_root)
     found: dict[str, list[str]] = {}
     for r in dimensions.select("collection", F.explode_outer(F.map_keys("attributes")).alias("k")).distinct().collect():
         found.setdefault(r["collection"], []).extend([r["k"]] if r["k"] is not None else [])
@@ -142,16 +148,18 @@ def object_tables(dimensions: DataFrame, silver_root: str) -> dict[str, DataFram
     return tables
 
 
-def bronze_to_silver(scan_results: DataFrame, workspace_pages: DataFrame, silver_root: str) -> DataFrame:
-    """Write every silver table for each landed tenant-day and report the rows written.
+def bronze_to_silver(scan_results: DataFrame, workspace_pages: DataFrame, silver_root: str,
+                     requested: DataFrame | None = None) -> DataFrame:
+    """Write every silver table for each requested tenant-day and report the rows written.
 
-    Each landed document is parsed once (the parsed scans are persisted).
+    Without ``requested``, these are all tenant-days of the given rows. Each landed document is parsed once (the parsed scans are persisted).
     Fixed tables report every requested tenant-day, with 0 when empty;
     collection tables report only non-empty tenant-days.
     """
     spark = scan_results.sparkSession
-    requested = (scan_results.select(*DAY_PARTITIONS)
-                 .unionByName(workspace_pages.select(*DAY_PARTITIONS)).distinct())
+    if requested is None:
+        requested = (scan_results.select(*DAY_PARTITIONS)
+                     .unionByName(workspace_pages.select(*DAY_PARTITIONS)).distinct())
     model = scans.ScanModel(scan_results, cache=True)
     fixed = {
         "workspaces": pages.workspace_rows(workspace_pages),
@@ -183,30 +191,77 @@ def bronze_to_silver(scan_results: DataFrame, workspace_pages: DataFrame, silver
     return result
 
 
-# Gold tables: silver source, key columns (client is always part of the key) and
-# the order choosing the row added when one day holds several rows for a new key.
-def _gold_specs(model: scans.ScanModel, workspace_pages: DataFrame) -> dict[str, tuple[DataFrame, list[str], list]]:
+SILVER_SCHEMAS = {
+    "users": "graphId string, emailAddress string, displayName string, client string, snapshot_date date",
+    "workspaces": ("page_no int, id string, name string, type string, state string, capacityId string, description string, "
+                   "isReadOnly boolean, isOnDedicatedCapacity boolean, client string, snapshot_date date"),
+    "user_access": "userID string, objectID string, accessType string, objectType string, client string, snapshot_date date",
+    "workspace_content": "workspaceID string, objectID string, objectType string, client string, snapshot_date date",
+}
+# Key columns of the gold tables.
+GOLD_KEYS = {
+    "dim_users": ["client", "graphId"],
+    "dim_workspaces": ["client", "id"],
+    "dim_reports": ["client", "object_id"],
+    "dim_datasets": ["client", "object_id"],
+    "fact_user_access": ["client", "userID", "objectID", "accessType", "objectType"],
+    "fact_workspace_content": ["client", "workspaceID", "objectID", "objectType"],
+}
+
+
+def _gold_order(table: str) -> list[Column]:
+    """What chooses the row added when one day holds several for a new key."""
+    if table == "dim_users":
+        return [F.col("emailAddress").asc_nulls_first(), F.col("displayName").asc_nulls_first()]
+    if table == "dim_workspaces":
+        return [F.col("page_no").desc(), F.col("name").asc_nulls_first()]
+    return [F.to_json("attributes")] if table in ("dim_reports", "dim_datasets") else []
+
+
+def silver_tables(model: scans.ScanModel, workspace_pages: DataFrame) -> dict[str, DataFrame]:
+    """The silver rows that each gold table takes in, straight from landed documents."""
     dims = model.object_dimensions()
 
     def objects(collection: str) -> DataFrame:
         return (dims.where(F.col("collection") == collection)
                 .select("client", "snapshot_date", "object_id", "attributes"))
 
-    by_attrs = [F.to_json("attributes")]
     return {
-        "dim_users": (model.silver_users(), ["client", "graphId"],
-                      [F.col("emailAddress").asc_nulls_first(), F.col("displayName").asc_nulls_first()]),
-        "dim_workspaces": (pages.workspace_rows(workspace_pages), ["client", "id"],
-                           [F.col("page_no").desc(), F.col("name").asc_nulls_first()]),
-        "dim_reports": (objects("reports"), ["client", "object_id"], by_attrs),
-        "dim_datasets": (objects("datasets"), ["client", "object_id"], by_attrs),
-        "fact_user_access": (model.user_access(),
-                             ["client", "userID", "objectID", "accessType", "objectType"], []),
-        "fact_workspace_content": (model.workspace_content(),
-                                   ["client", "workspaceID", "objectID", "objectType"], []),
+        "dim_users": model.silver_users(), "dim_workspaces": pages.workspace_rows(workspace_pages),
+        "dim_reports": objects("reports"), "dim_datasets": objects("datasets"),
+        "fact_user_access": model.user_access(), "fact_workspace_content": model.workspace_content(),
     }
 
 
+def stored_silver(spark: SparkSession, silver_root: str, requested: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The silver rows that each gold table takes in, from stored silver tables.
+
+    ``requested`` names the tenant-days to read; without it, all are read.
+    """
+    columns = _object_columns(spark, silver_root)
+
+    def read(name: str, schema) -> DataFrame:
+        if requested is None:
+            return read_parquet(spark, f"{silver_root}/{name}", schema)
+        return read_partitions(spark, f"{silver_root}/{name}", schema, requested, DAY_PARTITIONS)
+
+    def objects(collection: str) -> DataFrame:
+        if collection not in columns:
+            return spark.createDataFrame([], "client string, snapshot_date date, object_id string, attributes map<string,string>")
+        names = sorted(columns[collection].items())
+        schema = StructType([StructField(c, StringType()) for c in ["object_id", *[column for _, column in names], "client"]]
+                            + [StructField("snapshot_date", DateType())])
+        entries = F.array(*[F.struct(F.lit(name).alias("key"), F.col(column).alias("value")) for name, column in names])
+        held = F.filter(entries.cast("array<struct<key:string,value:string>>"), lambda e: e["value"].isNotNull())
+        return (read(f"objects/{escape_partition_value(collection)}", schema)
+                .select("client", "snapshot_date", "object_id", F.map_from_entries(held).alias("attributes")))
+
+    fixed = {"dim_users": "users", "dim_workspaces": "workspaces", "fact_user_access": "user_access",
+             "fact_workspace_content": "workspace_content"}
+    return {**{table: read(name, SILVER_SCHEMAS[name]) for table, name in fixed.items()},
+            "dim_reports": objects("reports"), "dim_datasets": objects("datasets")}
+
+
 def load_gold_table(batch: DataFrame, gold_path: str, keys: list[str], order: list,
                     table_name: str, day_col: str = "snapshot_date") -> DataFrame:
     """Append a batch's new keys to an insert-only gold table; returns the audit rows.
@@ -228,22 +283,20 @@ def load_gold_table(batch: DataFrame, gold_path: str, keys: list[str], order: li
     return audit
 
 
-def silver_to_gold(scan_results: DataFrame, workspace_pages: DataFrame, gold_root: str) -> DataFrame:
-    """Load all landed snapshot days into the gold star schema; returns the load audit.
+def silver_to_gold(silver: dict[str, DataFrame], gold_root: str) -> DataFrame:
+    """Load silver rows, by gold table, into the gold star schema; returns the load audit.
 
     One table failing is logged and recorded in ``load_errors`` and does not
     stop the others. The audit is appended to ``load_audit`` under the gold root.
     """
-    spark = scan_results.sparkSession
-    model = scans.ScanModel(scan_results, cache=True)
+    spark = silver["dim_users"].sparkSession
     audits, errors = [], []
-    for table, (batch, keys, order) in _gold_specs(model, workspace_pages).items():
+    for table, batch in silver.items():
         try:
-            audits.append(load_gold_table(batch, f"{gold_root}/{table}", keys, order, table))
+            audits.append(load_gold_table(batch, f"{gold_root}/{table}", GOLD_KEYS[table], _gold_order(table), table))
         except Exception as exc:
             log.exception("gold load of %s failed", table)
             errors.append((table, str(exc)))
-    model.parsed.unpersist()
     if errors:
         spark.createDataFrame(errors, "table_name string, error string").write.mode("append") \
             .json(f"{gold_root}/load_errors")
@@ -334,26 +387,28 @@ def bronze_to_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed snapshot day into a new gold star schema; returns the load audit."""
     landed = Landed(prepare(spark), data_dir)
-    return silver_to_gold(landed.scan_results, landed.workspace_pages, run_folder(spark, "gold"))
+    model = scans.ScanModel(landed.scan_results, cache=True)
+    audit = silver_to_gold(silver_tables(model, landed.workspace_pages), run_folder(spark, "gold"))
+    model.parsed.unpersist()
+    return audit
+
+
+def _gold_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    landed = Landed(prepare(spark), data_dir)
+    batch = silver_tables(scans.ScanModel(landed.scan_results, drop_copies=False), landed.workspace_pages)[table]
+    path = f"{run_folder(spark, 'gold')}/{table}"
+    load_gold_table(batch, path, GOLD_KEYS[table], _gold_order(table), table)
+    return read_parquet(spark, path)
 
 
 def gold_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold user dimension after loading all snapshot days."""
-    landed = Landed(prepare(spark), data_dir)
-    batch, keys, order = _gold_specs(scans.ScanModel(landed.scan_results), landed.workspace_pages)["dim_users"]
-    path = f"{run_folder(spark, 'gold')}/dim_users"
-    load_gold_table(batch, path, keys, order, "dim_users")
-    return read_parquet(spark, path).select("client", "graphId", "emailAddress", "displayName", "first_loaded")
+    return _gold_table(spark, data_dir, "dim_users").select("client", "graphId", "emailAddress", "displayName", "first_loaded")
 
 
 def gold_fact_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold access fact after loading all snapshot days."""
-    landed = Landed(prepare(spark), data_dir)
-    batch, keys, order = _gold_specs(scans.ScanModel(landed.scan_results),
-                                     landed.workspace_pages)["fact_user_access"]
-    path = f"{run_folder(spark, 'gold')}/fact_user_access"
-    load_gold_table(batch, path, keys, order, "fact_user_access")
-    return read_parquet(spark, path).select(*keys, "first_loaded")
+    return _gold_table(spark, data_dir, "fact_user_access").select(*GOLD_KEYS["fact_user_access"], "first_loaded")
 
 
 def merge_new_rows(spark: SparkSession, data_dir: str, batch_day: dt.date = DEFAULT_BATCH_DAY,
@@ -366,7 +421,8 @@ def merge_new_rows(spark: SparkSession, data_dir: str, batch_day: dt.date = DEFA
     """
     landed = Landed(prepare(spark), data_dir)
     keys = ["client", "userID", "objectID", "accessType", "objectType"]
-    grants = scans.ScanModel(landed.scan_results).user_access()
+    wanted_days = F.col("snapshot_date").between(F.lit(first_target_day), F.lit(batch_day))
+    grants = scans.ScanModel(landed.scan_results.where(wanted_days), drop_copies=False).user_access()
     target = (grants.where(F.col("snapshot_date").between(F.lit(first_target_day),
                                                           F.date_sub(F.lit(batch_day), 1)))
               .groupBy(*keys).agg(F.min("snapshot_date").alias("first_seen")))
@@ -383,9 +439,9 @@ def cost_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "client", *C.SPEND_KEY, "Currency", "cost")
 
 
-def _silver_scan_table(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
+def _silver_scan_table(spark: SparkSession, data_dir: str, name: str, build, drop_copies: bool = True) -> DataFrame:
     landed = Landed(prepare(spark), data_dir)
-    rows = build(scans.ScanModel(landed.scan_results))
+    rows = build(scans.ScanModel(landed.scan_results, drop_copies=drop_copies))
     requested = landed.scan_results.select(*DAY_PARTITIONS).distinct()
     path = f"{run_folder(spark, 'silver')}/{name}"
     schema = _write_silver(rows, path, requested)
@@ -394,7 +450,7 @@ def _silver_scan_table(spark: SparkSession, data_dir: str, name: str, build) ->
 
 def user_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver user_access for every scanned tenant-day; returns the rows written."""
-    return _silver_scan_table(spark, data_dir, "user_access", lambda m: m.user_access())
+    return _silver_scan_table(spark, data_dir, "user_access", lambda m: m.user_access(), drop_copies=False)
 
 
 def workspace_content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +460,7 @@ def workspace_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_datasources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver datasources for every scanned tenant-day; returns the rows written."""
-    return _silver_scan_table(spark, data_dir, "datasources", lambda m: m.datasources())
+    return _silver_scan_table(spark, data_dir, "datasources", lambda m: m.datasources(), drop_copies=False)
 
 
 def scan_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,7 +471,7 @@ def scan_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def object_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one silver table per collection; returns the de-duplicated attribute rows."""
     landed = Landed(prepare(spark), data_dir)
-    dims = scans.ScanModel(landed.scan_results).object_dimensions().checkpoint()
+    dims = scans.ScanModel(landed.scan_results, drop_copies=False).object_dimensions().checkpoint()
     requested = landed.scan_results.select(*DAY_PARTITIONS).distinct()
     root = run_folder(spark, "silver")
     for collection, table in object_tables(dims, root).items():

@@ -15,12 +15,14 @@ from govlake.session import prepare
 from govlake.sources.tables import Landed
 
 
-def _model(spark: SparkSession, data_dir: str, latest_only: bool = False) -> scans.ScanModel:
-    prepare(spark)
-    rows = Landed(spark, data_dir).scan_results
-    if latest_only:
-        rows = scans.latest_snapshot_rows(rows)
-    return scans.ScanModel(rows)
+def _model(spark: SparkSession, data_dir: str) -> scans.ScanModel:
+    return scans.ScanModel(Landed(prepare(spark), data_dir).scan_results)
+
+
+def _sets(spark: SparkSession, data_dir: str, latest_only: bool = False) -> scans.ScanModel:
+    """The scans for jobs whose results are distinct values, which copies of a scan don't change."""
+    rows = Landed(prepare(spark), data_dir).scan_results
+    return scans.ScanModel(scans.latest_snapshot_rows(rows) if latest_only else rows, drop_copies=False)
 
 
 def scan_workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,17 +52,17 @@ def object_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct silver access table: who has which right on what, per day."""
-    return _model(spark, data_dir).user_access()
+    return _sets(spark, data_dir).user_access()
 
 
 def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver users: workspace members' id, email and display name per day."""
-    return _model(spark, data_dir).silver_users()
+    return _sets(spark, data_dir).silver_users()
 
 
 def object_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """String attributes of each object, de-duplicated, per collection and day."""
-    return _model(spark, data_dir).object_dimensions()
+    return _sets(spark, data_dir).object_dimensions()
 
 
 def scan_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,59 +72,65 @@ def scan_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_datasources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver data-source instances per tenant and day."""
-    return _model(spark, data_dir).datasources()
+    return _sets(spark, data_dir).datasources()
 
 
 def access_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grants added and removed between consecutive snapshot days."""
     prepare(spark)
     landed = Landed(spark, data_dir)
-    model = scans.ScanModel(landed.scan_results)
+    model = scans.ScanModel(landed.scan_results, drop_copies=False)
     return access.access_changes(model.user_access(), landed.scan_results)
 
 
+def report_owner_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report owners gained and lost between consecutive snapshot days, for handover reviews."""
+    landed = Landed(prepare(spark), data_dir)
+    return access.report_owner_changes(scans.ScanModel(landed.scan_results, drop_copies=False).elements, landed.scan_results)
+
+
 def content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects added, removed or renamed between consecutive snapshot days."""
     prepare(spark)
     landed = Landed(spark, data_dir)
-    model = scans.ScanModel(landed.scan_results)
+    model = scans.ScanModel(landed.scan_results, drop_copies=False)
     return access.content_changes(model.workspace_content(), model.object_dimensions(),
                                   landed.scan_results)
 
 
 def effective_report_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who reaches each report, directly or through its workspace, on the latest day."""
-    model = _model(spark, data_dir, latest_only=True)
+    model = _sets(spark, data_dir, latest_only=True)
     return access.effective_report_access(model.user_access(), model.workspace_content())
 
 
 def external_principal_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grants held by principals whose email domain is not the tenant's own."""
-    model = _model(spark, data_dir, latest_only=True)
+    model = _sets(spark, data_dir, latest_only=True)
     return access.external_principal_grants(model.user_access(), model.silver_users())
 
 
 def workspace_admin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admins and members per workspace on the latest day, flagging workspaces without an admin."""
-    model = _model(spark, data_dir, latest_only=True)
+    model = _sets(spark, data_dir, latest_only=True)
     return access.workspace_admin_coverage(model.workspaces, model.workspace_grants())
 
 
 def dataset_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report to dataset to data source lineage on the latest day."""
-    model = _model(spark, data_dir, latest_only=True)
+    model = _sets(spark, data_dir, latest_only=True)
     return access.dataset_lineage(model.elements, model.datasources())
 
 
 def datasource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Datasets and reports depending on each data source on the latest day."""
-    model = _model(spark, data_dir, latest_only=True)
+    model = _sets(spark, data_dir, latest_only=True)
     return access.datasource_usage(model.elements, model.datasources())
 
 
 def report_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reports with workspace and dataset names, for catalog browsing."""
-    model = _model(spark, data_dir, latest_only=True)
+    model = _sets(spark, data_dir, latest_only=True)
     return access.report_catalog(model.object_dimensions(), model.workspace_content(),
                                  model.workspaces)
 
@@ -131,7 +139,7 @@ def workspace_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of principals connected through shared workspaces, on the latest day."""
     from govlake.operators.graph import connected_components
 
-    model = _model(spark, data_dir, latest_only=True)
+    model = _sets(spark, data_dir, latest_only=True)
     edges = (model.workspace_grants()
              .select("client", F.col("objectID").alias("group_id"), F.col("userID").alias("node")))
     return connected_components(edges)

@@ -55,6 +55,22 @@ def write_json(df: DataFrame, path: str, partition_cols: list[str] | None = None
     writer.json(path)
 
 
+def write_text_files(lines: DataFrame, path: str, partition_cols: list[str], order: list[str], rows_per_file: int = 0) -> None:
+    """Write ``value`` as UTF-8 text, one file for each partition, with its rows in ``order``.
+
+    Partitions written before are replaced. ``rows_per_file`` cuts partitions into several files.
+    """
+    (lines.repartition(*partition_cols).sortWithinPartitions(*partition_cols, *order)
+     .select(*partition_cols, "value").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", rows_per_file).partitionBy(*partition_cols).text(path))
+
+
+def read_json_records(spark: SparkSession, path: str, partition_schema: str, whole_files: bool = False) -> DataFrame:
+    """JSON of any shape as the variant ``record``, from each line or each whole file; text that is no JSON raises an error."""
+    text = spark.read.schema(f"value string, {partition_schema}").text(path, wholetext=whole_files)
+    return text.where(F.trim("value") != "").withColumn("record", F.parse_json("value")).drop("value")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
                        requested: DataFrame) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing every requested partition.

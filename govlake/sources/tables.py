@@ -34,6 +34,9 @@ LANDED_SCHEMAS = {
     "usage_records": ("record_id bigint, client string, subscription_id string, usage_date date, "
                       "ResourceGroupName string, ResourceType string, MeterCategory string, "
                       "Cost decimal(20,6)"),
+    "workspace_archive_pages": "client string, snapshot_date date, page_no int, landed_at timestamp, body string",
+    "sku_prices": ("skuPartNumber string, currency string, monthly_price decimal(20,6), valid_from date, "
+                   "landed_at timestamp"),
     "cost_responses": ("client string, subscription_id string, file_name string, timeframe string, "
                        "landed_at timestamp, body string"),
 }

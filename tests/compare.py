@@ -10,7 +10,8 @@ import math
 import duckdb
 
 LANDED_TABLES = ["tenants", "subscription_registry", "workspace_pages", "scan_results", "activity_events",
-                 "directory_pages", "license_responses", "usage_records", "cost_responses"]
+                 "directory_pages", "license_responses", "usage_records", "cost_responses",
+                 "workspace_archive_pages", "sku_prices"]
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:

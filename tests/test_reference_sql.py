@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from govlake.plans import activity, activity_sql, costs, costs_sql, directory, directory_sql, lake, scans
-from govlake.plans import scans_sql, streams
+from govlake.plans import gold, governance_sql, scans_sql, streams
 from tests.compare import assert_same, duckdb_over
 from tests.conftest import landed_dirs
 
@@ -63,6 +63,13 @@ CASES = {
     "merge_new_rows": (lake.merge_new_rows, scans_sql.MERGE_NEW_ROWS),
     "unused_reports": (directory.unused_reports, scans_sql.UNUSED_REPORTS),
     "tenant_daily_summary": (directory.tenant_daily_summary, scans_sql.TENANT_DAILY_SUMMARY),
+    "department_adoption": (directory.department_adoption, governance_sql.DEPARTMENT_ADOPTION),
+    "scan_coverage": (directory.scan_coverage, governance_sql.SCAN_COVERAGE),
+    "licence_cost_allocation": (directory.licence_cost_allocation, governance_sql.LICENCE_COST_ALLOCATION),
+    "workspace_capacity_moves": (directory.workspace_capacity_moves, governance_sql.WORKSPACE_CAPACITY_MOVES),
+    "spend_by_resource_group_trend": (costs.spend_by_resource_group_trend, governance_sql.SPEND_BY_RESOURCE_GROUP_TREND),
+    "report_owner_changes": (scans.report_owner_changes, governance_sql.REPORT_OWNER_CHANGES),
+    "object_history": (gold.object_versions, governance_sql.OBJECT_HISTORY),
     "dataset_lineage": (scans.dataset_lineage, scans_sql.DATASET_LINEAGE),
     "datasource_usage": (scans.datasource_usage, scans_sql.DATASOURCE_USAGE),
 }
