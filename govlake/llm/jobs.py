@@ -113,4 +113,4 @@ def _trusted(labels: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is fit for training, and whether it stays."""
-    return classify_quality(_table(spark, data_dir, "documents"))
+    return classify_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

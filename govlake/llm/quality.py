@@ -2,6 +2,8 @@
 
 1. Simple heuristics vote on each document: reject, accept or abstain. They judge
    form (marks, capitals, repetition) or tone (insults), with several for each.
+   One of them looks for beginnings of words that labelled toxic documents dwell on,
+   which finds insults of any language and in any inflection.
 2. Expectation-maximisation over the counts of vote patterns estimates how accurate
    the heuristics for one fault are, and with that how likely each pattern is to mean it.
 3. A linear scorer on hashed words and word shapes learns these posteriors from a
@@ -31,6 +33,12 @@ INSULTS = (
 )
 #: Documents from which the linear scorer is fitted, about.
 SAMPLE = 10_000
+#: At most so many labelled documents teach the beginnings of toxic words.
+LABELLED = 5_000
+#: Letters in the beginning of a word, and the most beginnings learned.
+STEM, STEMS = 5, 32
+#: A text dwells on beginnings found in two words or more, and in this share of its words.
+DWELLS_FROM = 0.0075
 SLOTS = 1 << 17
 #: A document is rejected from this probability of being unfit.
 REJECT_FROM = 0.5
@@ -116,7 +124,10 @@ def _describe(insults: Sequence[Sequence[str]]):
                 votes.append(np.zeros(rows, np.int64))
                 for group in groups:
                     votes[-1] = votes[-1] * 3 + REJECT * (np.bincount(spaced[np.isin(plain.hashes, group)], minlength=rows) > 0)
-                slots, values, ends = _features(plain, shapes, again[0], n)
+                learned = batch.column("learned").slice(first, rows).to_numpy()
+                dwells = (learned >= 2) & (learned >= DWELLS_FROM * n)
+                votes.append(REJECT * dwells.astype(np.int64))
+                slots, values, ends = _features(plain, shapes, again[0], dwells, n)
                 columns = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(x)) for x in (slots, values)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(first, rows), batch.column("print").slice(first, rows), pa.array(list(np.stack(votes, 1))), *columns],
@@ -125,14 +136,14 @@ def _describe(insults: Sequence[Sequence[str]]):
     return run
 
 
-def _features(plain, shapes, again: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's distinct words (value 1), and the shares of its word shapes and repetitions."""
+def _features(plain, shapes, again: np.ndarray, dwells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct words and whether it dwells on learned ones (value 1), and the shares of its word shapes and repetitions."""
     half = np.uint64(SLOTS // 2 - 1)
-    slots = np.concatenate([(plain.hashes & half).astype(np.int64), (shapes.hashes & half).astype(np.int64) + SLOTS // 2, np.full(again.sum(), SLOTS - 1)])
-    rows = np.concatenate([plain.rows(), shapes.rows(), plain.rows()[again]])
+    slots = np.concatenate([(plain.hashes & half).astype(np.int64), (shapes.hashes & half).astype(np.int64) + SLOTS // 2, np.full(again.sum(), SLOTS - 1), np.full(dwells.sum(), SLOTS - 2)])
+    rows = np.concatenate([plain.rows(), shapes.rows(), plain.rows()[again], np.flatnonzero(dwells)])
     keys, counts = np.unique(rows * SLOTS + slots, return_counts=True)
     rows, slots = keys // SLOTS, keys % SLOTS
-    values = np.where(slots < SLOTS // 2, 1.0, 4 * np.sqrt(np.minimum(counts / n[rows], 1)))
+    values = np.where((slots < SLOTS // 2) | (slots == SLOTS - 2), 1.0, 4 * np.sqrt(np.minimum(counts / n[rows], 1)))
     return slots.astype(np.int32), values.astype(np.float32), np.searchsorted(rows, np.arange(len(n) + 1))
 
 
@@ -200,7 +211,27 @@ def _score(weights: np.ndarray, bias: float):
     return run
 
 
-def classify_quality(documents: DataFrame, insults: Sequence[Sequence[str]] = INSULTS, sample: int = SAMPLE, id_column: str = "doc_id",
+def toxic_beginnings(documents: DataFrame, labels: DataFrame, sample: int = LABELLED, id_column: str = "doc_id",
+                     text_column: str = "text") -> list[str]:
+    """Beginnings of words on which toxic documents dwell, and others hardly ever.
+
+    ``labels`` has ``id_column`` and toxic (1 or 0; others are ignored). At most
+    ``sample`` labelled ids, chosen by hash, are looked up; equal texts count once.
+    """
+    judged = labels.where(F.col("toxic").isin(0, 1) & F.col(id_column).isNotNull()).groupBy(F.col(id_column).alias("_id")).agg(F.max("toxic").alias("toxic"))
+    chosen = F.broadcast(judged.orderBy(F.xxhash64("_id"), "_id").limit(sample))
+    texts = documents.select(F.col(id_column).alias("_id"), F.lower(F.col(text_column).cast("string")).alias("text")).join(chosen, "_id")
+    found = (texts.groupBy(F.xxhash64("text").alias("print")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text"))
+             .select("print", "toxic", F.regexp_extract_all("text", F.lit(r"(\p{L}+)"), 1).alias("words"))
+             .select("print", "toxic", F.size("words").alias("n"), F.explode("words").alias("word")).where(F.length("word") >= STEM)
+             .groupBy("print", "toxic", "n", F.substring("word", 1, STEM).alias("stem")).count()
+             .where((F.col("count") >= 2) & (F.col("count") >= DWELLS_FROM * F.col("n")))
+             .groupBy("stem").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("others")))
+    telling = found.where((F.col("toxic") >= 5) & (F.col("toxic") > 5 * F.col("others")))
+    return [row["stem"] for row in telling.orderBy(F.desc("toxic"), "stem").limit(STEMS).collect()]
+
+
+def classify_quality(documents: DataFrame, labels: DataFrame | None = None, insults: Sequence[Sequence[str]] = INSULTS, sample: int = SAMPLE, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """Columns ``id_column``, text_hash, unfit and kept, one row for each row of ``documents``.
 
@@ -208,11 +239,15 @@ def classify_quality(documents: DataFrame, insults: Sequence[Sequence[str]] = IN
     trained on; ``text_hash`` (xxhash64) tells rows with repeated ids apart. Null and
     empty texts are judged by the intercept alone, so they stay. About ``sample``
     documents, chosen by the hash of their text, fit the scorer; votes are counted and
-    scores computed for all. Other columns are not read.
+    scores computed for all. Other columns are not read. With ``labels`` (see
+    ``toxic_beginnings``), one more heuristic judges tone by labelled examples.
     """
     work = Workspace(documents.sparkSession, "quality")
     text = F.col(text_column).cast("string")
-    texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("print"), text.alias("text"))
+    stems = toxic_beginnings(documents, labels, id_column=id_column, text_column=text_column) if labels is not None else []
+    learned = F.regexp_count(F.lower(text), F.lit(rf"(?<!\p{{L}})(?:{'|'.join(stems)})")) if stems else F.lit(0)
+    texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("print"), text.alias("text"),
+                             F.coalesce(learned, F.lit(0)).alias("learned"))
     id_type = texts.schema["id"].dataType.simpleString()
     described = work.keep(texts.mapInArrow(
         _describe(insults), f"id {id_type}, print long, votes array<long>, slots array<int>, weights array<float>"), "described")
@@ -220,7 +255,7 @@ def classify_quality(documents: DataFrame, insults: Sequence[Sequence[str]] = IN
     weights, bias = np.zeros(SLOTS, np.float32), -1.0
     if patterns:
         unfit = []
-        for k, heuristics in enumerate([*map(len, FORM.values()), len(insults)]):
+        for k, heuristics in enumerate([*map(len, FORM.values()), len(insults), 1]):
             counts: dict[int, int] = {}
             for row in patterns:
                 counts[row["votes"][k]] = counts.get(row["votes"][k], 0) + row["count"]
