@@ -21,7 +21,7 @@ from govlake.llm.tables import Workspace
 
 def drop_unfit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    rejected = classify_quality(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    rejected = classify_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_id"]) & (F.xxhash64(docs["text"]) == rejected["_hash"]), "left_anti")
 
 
