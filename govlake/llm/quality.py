@@ -153,6 +153,8 @@ def posteriors(patterns: dict[int, int], heuristics: int, rounds: int = 100) ->
     ``patterns`` counts documents by pattern: their votes as digits of base three.
     Two classes of documents have vote probabilities of their own for each heuristic;
     they start from the majority of votes. Heuristics that contradict the others lose weight.
+    A single heuristic has no others to be weighed against, so its starting beliefs stand,
+    as they do where nothing is rejected.
     """
     keys = np.array(sorted(patterns))
     if not len(keys):
@@ -160,6 +162,8 @@ def posteriors(patterns: dict[int, int], heuristics: int, rounds: int = 100) ->
     counts = np.array([patterns[k] for k in keys], float)
     votes = np.stack([keys // 3**k % 3 for k in reversed(range(heuristics))])
     unfit = np.where((votes == REJECT).any(0), 0.9, 0.01)
+    if heuristics == 1 or not (votes == REJECT).any():
+        return dict(zip(keys.tolist(), unfit.tolist()))
     for _ in range(rounds):
         before = unfit
         logs = []
