@@ -317,37 +317,28 @@ SPEND_SCHEMA = ("client string, subscription_id string, usage_date date, resourc
 def load_cost_history(cost_responses: DataFrame, gold_path: str) -> DataFrame:
     """Maintain the gold spend fact: newest response wins per key; reruns change nothing.
 
-    Starts from the existing fact when there is one (its rows compete with
-    the responses through their recorded source landing), else from the
-    responses alone, backfill included. Months holding a changed key are
-    replaced; nothing is written when no key changed.
+    Only the usage months that the responses speak of are read from an existing fact,
+    whose rows compete with the responses through their recorded source landing. Those
+    of them that hold a changed key are replaced; other months are left as they are.
+    Without a fact, the responses make one, backfill included. Only lists of
+    months reach the driver.
     """
     spark = cost_responses.sparkSession
-    rows = C.cost_rows(cost_responses)
-    keyed = (rows.where(F.col("usage_date").isNotNull() & F.col("cost").isNotNull())
-             .withColumn("resource_group", F.lower("ResourceGroupName")))
-    candidates = (keyed.groupBy(*C.SPEND_KEY, "landed_at", "file_name")
-                  .agg(F.sum("cost").alias("cost"), F.min("client").alias("client"),
-                       F.min("Currency").alias("Currency")))
-    existing = read_parquet(spark, gold_path, SPEND_SCHEMA) if path_exists(spark, gold_path) else None
-    if existing is not None:
-        prior = existing.select(*C.SPEND_KEY, F.col("source_landed_at").alias("landed_at"),
-                                F.col("source_file").alias("file_name"), "cost", "client", "Currency")
-        candidates = candidates.unionByName(prior)
-    result = (C.resolve_newest(candidates)
-              .withColumn("usage_month", F.trunc("usage_date", "month"))
-              .checkpoint())
-    if existing is None:
-        changed_months = result.select("usage_month").distinct()
-    else:
-        cols = [c for c in result.columns]
-        fresh = result.join(existing, [result[c].eqNullSafe(existing[c]) for c in cols], "left_anti")
-        gone = existing.join(result, [existing[c].eqNullSafe(result[c]) for c in cols], "left_anti")
-        changed_months = fresh.select("usage_month").unionByName(gone.select("usage_month")).distinct()
-    changed = result.join(changed_months, "usage_month", "left_semi")
-    if changed.limit(1).count() > 0:
-        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("usage_month").parquet(gold_path))
+    month = F.trunc("usage_date", "month").alias("usage_month")
+    result = C.spend_history(C.cost_rows(cost_responses)).select("*", month).checkpoint()
+    if path_exists(spark, gold_path):
+        months = [row["usage_month"] for row in result.select("usage_month").distinct().collect()]
+        existing = read_parquet(spark, gold_path, SPEND_SCHEMA).where(F.col("usage_month").isin(months))
+        stored = existing.withColumnsRenamed({"source_landed_at": "landed_at", "source_file": "file_name"})
+        landed = result.withColumnsRenamed({"source_landed_at": "landed_at", "source_file": "file_name"})
+        result = C.resolve_newest(landed.unionByName(stored)).select("*", month).checkpoint()
+        fresh = result.join(existing, [result[c].eqNullSafe(existing[c]) for c in result.columns], "left_anti")
+        changed = [row["usage_month"] for row in fresh.select("usage_month").distinct().collect()]
+        if not changed:
+            return read_parquet(spark, gold_path, SPEND_SCHEMA)
+        result = result.where(F.col("usage_month").isin(changed))
+    (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("usage_month").parquet(gold_path))
     return read_parquet(spark, gold_path, SPEND_SCHEMA)
 
 
@@ -431,10 +422,9 @@ def merge_new_rows(spark: SparkSession, data_dir: str, batch_day: dt.date = DEFA
 
 
 def cost_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the gold spend fact from all landed cost responses, then rerun it (a no-op)."""
+    """Build the gold spend fact from all landed cost responses."""
     landed = Landed(prepare(spark), data_dir)
     path = f"{run_folder(spark, 'gold')}/fact_cloud_spend"
-    load_cost_history(landed.cost_responses, path)
     return load_cost_history(landed.cost_responses, path).select(
         "client", *C.SPEND_KEY, "Currency", "cost")
 

@@ -21,6 +21,8 @@ _PARTITION_ESCAPES = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x20)} | {
 
 def escape_partition_value(value: object) -> str:
     """A partition value as it appears in a folder name."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
     text = value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
     return "".join(f"%{ord(ch):02X}" if ch in _PARTITION_ESCAPES else ch for ch in text)
 
@@ -33,6 +35,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of what lies in ``folder``; none when it does not exist."""
+    if not path_exists(spark, folder):
+        return set()
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {status.getPath().getName() for status in fs.listStatus(hpath)}
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a Parquet table, merging the schemas of its files unless one is declared."""
     reader = spark.read.schema(schema) if schema is not None else spark.read.option("mergeSchema", "true")
@@ -77,20 +88,20 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
 
     ``requested`` lists the partitions (values of ``partition_cols``) this run
     is responsible for; those that end up without rows but hold files from an
-    earlier run are overwritten with an empty file. The list of requested
-    partitions is small (tenants x days) and is the only thing brought to the
-    driver; a table written for the first time needs no such check.
+    earlier run are overwritten with an empty file. Which ones these are shows in
+    their files: a partition that was written has none of its earlier files left. So
+    ``df`` is computed once. The list of requested partitions is small (tenants x
+    days) and is the only thing brought to the driver.
     """
     spark = df.sparkSession
-    existed = path_exists(spark, path)
+    before = {}
+    if path_exists(spark, path):
+        for row in requested.select(*partition_cols).distinct().collect():
+            folder = "/".join([path, *[f"{c}={escape_partition_value(row[c])}" for c in partition_cols]])
+            before[folder] = file_names(spark, folder)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
-    if not existed:
-        return
-    written = df.select(*partition_cols).distinct()
-    empty = requested.select(*partition_cols).distinct().join(written, partition_cols, "left_anti").collect()
-    folders = ["/".join(f"{c}={escape_partition_value(row[c])}" for c in partition_cols) for row in empty]
-    stale = [f"{path}/{folder}" for folder in folders if path_exists(spark, f"{path}/{folder}")]
+    stale = [folder for folder, names in before.items() if names and names & file_names(spark, folder)]
     if not stale:
         return
     data_schema = StructType([f for f in df.schema.fields if f.name not in partition_cols])

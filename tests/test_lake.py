@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 import time
 from pathlib import Path
@@ -26,10 +27,20 @@ def test_empty_rerun_replaces_a_requested_partition(spark):
     first = spark.createDataFrame([("t0", dt.date(2024, 1, 30), "x")], "client string, snapshot_date date, v string")
     replace_partitions(first, path, ["client", "snapshot_date"], requested)
     assert read_parquet(spark, path, first.schema).count() == 1
+    replace_partitions(first, path, ["client", "snapshot_date"], requested)
+    assert read_parquet(spark, path, first.schema).count() == 1
     replace_partitions(first.limit(0), path, ["client", "snapshot_date"], requested)
     assert read_parquet(spark, path, first.schema).count() == 0
 
 
+def test_a_partition_without_tenant_is_replaced_too(spark):
+    path, schema = f"{new_dir()}/t", "client string, v string"
+    rows = spark.createDataFrame([(None, "x"), ("a", "y")], schema)
+    replace_partitions(rows, path, ["client"], rows)
+    replace_partitions(rows.where("client = 'a'"), path, ["client"], rows)
+    assert [tuple(r) for r in read_parquet(spark, path, schema).select("client", "v").collect()] == [("a", "y")]
+
+
 def test_gold_load_rerun_adds_nothing(spark, smallest_dir=None):
     from tests.conftest import landed_dirs
 
@@ -63,6 +74,36 @@ def test_spend_fact_rerun_changes_nothing(spark):
     assert files == files_after
 
 
+def _cost_response(name: str, landed: int, *lines: tuple[float, int, str]) -> tuple:
+    """A cost response made up for the test, from (cost, day, resource group)."""
+    columns = [{"name": n} for n in ("Cost", "UsageDate", "ResourceGroupName", "ResourceType", "MeterCategory", "Currency")]
+    body = {"properties": {"columns": columns, "rows": [[cost, day, group, "vm", "m", "EUR"] for cost, day, group in lines]}}
+    return "t1", "s1", name, "Custom", dt.datetime(2024, 3, landed), json.dumps(body)
+
+
+def test_spend_fact_touches_only_months_of_new_responses(spark):
+    from govlake.sources.tables import LANDED_SCHEMAS
+
+    def load(*responses):
+        return lake.load_cost_history(spark.createDataFrame(list(responses), LANDED_SCHEMAS["cost_responses"]), path)
+
+    def february(fact):
+        rows = fact.where(F.col("usage_month") == F.lit(dt.date(2024, 2, 1))).collect()
+        return sorted((r["usage_date"].day, r["resource_group"], float(r["cost"])) for r in rows)
+
+    path = f"{new_dir()}/fact"
+    assert load().count() == 0
+    first = load(_cost_response("a", 1, (1, 20240105, "g"), (2, 20240205, "g"), (4, 20240205, "G"), (5, 20240206, "g")))
+    assert first.count() == 3 and february(first) == [(5, "g", 6.0), (6, "g", 5.0)]
+    # January's files are deliberately made unreadable: a load that spoke of February only must not notice.
+    broken = list(Path(path, "usage_month=2024-01-01").glob("*.parquet"))
+    for file in broken:
+        file.write_bytes(b"no table")
+    assert february(load(_cost_response("b", 2, (7, 20240205, "G"), (8, 20240207, "g")))) == [(5, "g", 7.0), (6, "g", 5.0), (7, "g", 8.0)]
+    assert february(load(_cost_response("late", 1, (9, 20240205, "g")))) == [(5, "g", 7.0), (6, "g", 5.0), (7, "g", 8.0)]
+    assert broken and all(file.read_bytes() == b"no table" for file in broken)
+
+
 def test_activity_stream_with_restarts_equals_the_batch_result(spark):
     from tests.conftest import landed_dirs
 
