@@ -1,9 +1,12 @@
-"""Lines that many sites share, removed from all documents but the first.
+"""Lines that different documents share, removed from all documents but the first.
 
-A line's spread is the number of distinct sites that hold it. HyperLogLog sketches
-of the sites, one for each line, merge map-side and across the cluster, so a line
-on a third of all pages costs no more than any other. Where a sketch is too close to the threshold
-to decide, the line's sites are counted exactly.
+A long line is shared as soon as two documents hold it, any other line from a number of
+distinct sites on. HyperLogLog sketches of the sites, one for each line, merge map-side
+and across the cluster, so a line on a third of all pages costs no more than any other.
+Where a sketch is too close to the threshold to decide, the line's sites are counted exactly.
+
+Equal texts and near-duplicates are one document here: what only they share stays, since
+whole-document deduplication judges it, and what they share with others leaves all of them.
 """
 
 from __future__ import annotations
@@ -11,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from govlake.llm.near_duplicates import near_duplicate_classes
 from govlake.llm.tables import Workspace
 
 MIN_SITES = 3
 MIN_WORDS = 5
-#: A text with more than this share of widespread lines is a copy, not a page with boilerplate.
-COPY_SHARE = 0.8
+#: Lines of more words are no chance repetition: two documents suffice.
+LONG_WORDS = 50
 #: Relative error that a sketch of 2**SKETCH_BITS registers stays within in all but rare cases (four standard errors).
 SKETCH_BITS = 10
 MARGIN = 4 * 1.04 / (1 << (SKETCH_BITS // 2))
@@ -24,54 +28,59 @@ MARGIN = 4 * 1.04 / (1 << (SKETCH_BITS // 2))
 
 def _lines(documents: DataFrame) -> DataFrame:
     line = F.trim(F.col("line"))
-    return documents.select("id", "site", "print", F.posexplode(F.split("text", "\n")).alias("place", "line")).where(
-        F.size(F.split(line, "\\s+")) >= F.lit(MIN_WORDS)).select(
-        "id", "site", "print", "place", F.xxhash64(line).alias("key"), F.length("line").alias("chars"))
+    return documents.select("id", "site", "print", F.posexplode(F.split("text", "\n")).alias("place", "line")).select(
+        "id", "site", "print", "place", F.xxhash64(line).alias("key"), F.size(F.split(line, "\\s+")).alias("words")).where(
+        F.col("words") >= MIN_WORDS).select("id", "site", "print", "place", "key", (F.col("words") > LONG_WORDS).alias("long"))
 
 
-def widespread_lines(lines: DataFrame, min_sites: int, work: Workspace) -> DataFrame:
-    """Columns key, sites and first_id of lines that at least ``min_sites`` sites hold."""
+def repeated_lines(lines: DataFrame, min_sites: int, work: Workspace) -> DataFrame:
+    """Those of ``lines`` that stand in different texts and are long or on at least ``min_sites`` sites."""
     sketched = work.keep(lines.groupBy("key").agg(
-        F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"), F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"),
-    ).where(F.col("n") >= min_sites).select("key", "first_id", F.hll_sketch_estimate("sketch").alias("sites")).where(
-        F.col("sites") >= min_sites * (1 - MARGIN)), "spread")
-    sure = sketched.where(F.col("sites") > min_sites * (1 + MARGIN))
-    near = sketched.where(F.col("sites") <= min_sites * (1 + MARGIN))
-    exact = lines.join(near.select("key"), "key", "left_semi").groupBy("key", "site").agg(F.lit(1).alias("one")).groupBy("key").agg(
-        F.count("site").alias("sites")).where(F.col("sites") >= min_sites)
-    return sure.unionByName(near.drop("sites").join(exact, "key").select("key", "first_id", "sites"))
+        F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"), F.max("long").alias("long"),
+        F.min("print").alias("least"), F.max("print").alias("greatest"),
+    ).where("least < greatest").select("key", "long", F.hll_sketch_estimate("sketch").alias("sites")).where(
+        F.col("long") | (F.col("sites") >= min_sites * (1 - MARGIN))), "spread")
+    held = work.keep(lines.drop("long").join(sketched, "key"), "held")
+    near = held.where(~F.col("long") & (F.col("sites") <= min_sites * (1 + MARGIN)))
+    few = near.groupBy("key", "site").agg(F.lit(1).alias("one")).groupBy("key").agg(
+        F.count("site").alias("n")).where(F.col("n") < min_sites)
+    return held.join(few, "key", "left_anti").select("id", "print", "key", "place")
 
 
 def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, id_column: str = "doc_id", text_column: str = "text",
                        site_column: str = "source") -> DataFrame:
-    """``documents`` without widespread lines, with n_lines and n_removed added.
+    """``documents`` without shared lines, with n_lines and n_removed added.
 
     A line counts from ``MIN_WORDS`` words on, without the white space around it.
-    The document with the least id keeps its first copy, so no text is lost from the
-    corpus, and a document that consists almost wholly of such lines stays as it is:
-    it is a copy of another document, which whole-document deduplication judges.
-    Null texts stay null; a null site counts for no spread; documents with a null id
-    keep no first copy unless all ids of the line are null. Repeated rows are treated
-    alike. Columns named n_lines or n_removed are replaced.
+    The document with the least id keeps its first copy, as do its near-duplicates,
+    so no text is lost from the corpus and copies stay copies. Null texts stay null;
+    a null site counts for no spread; documents with a null id keep no first copy
+    unless all ids of the line are null. Equal texts are treated alike. Columns named
+    n_lines or n_removed are replaced.
     """
     work = Workspace(documents.sparkSession, "boilerplate")
     text = F.col(text_column)
     keyed = documents.select(F.col(id_column).alias("id"), F.col(site_column).alias("site"), text.cast("string").alias("text"),
                              F.xxhash64(text).alias("print"))
-    lines = _lines(keyed)
-    spread = work.keep(widespread_lines(lines, min_sites, work), "widespread")
-    held = lines.join(spread, "key").groupBy("id", "print", "key", "first_id").agg(
-        F.collect_set(F.struct("place", "chars")).alias("copies"))
-    first = F.array_min("copies")
-    extra = F.when(F.col("id").eqNullSafe(F.col("first_id")), F.array_except("copies", F.array(first))).otherwise(F.col("copies"))
-    drops = work.keep(held.groupBy("id", "print").agg(
-        F.flatten(F.collect_list(F.transform(extra, lambda x: x["place"]))).alias("places"),
-        F.sum(F.aggregate("copies", F.lit(0).cast("long"), lambda n, x: n + x["chars"])).alias("spread_chars"),
-    ).where(F.size("places") > 0).select(F.col("id").alias("_id"), F.col("print").alias("_print"), "places", "spread_chars"), "drops")
+    # One row for each line of each distinct text, however many documents have that text.
+    held = work.keep(repeated_lines(_lines(keyed), min_sites, work).groupBy("print", "key").agg(
+        F.min("id").alias("id"), F.collect_set("place").alias("places")), "repeated")
+    one = held.groupBy("print").agg(F.min("id").alias("_id")).withColumnRenamed("print", "_print")
+    texts = work.keep(keyed.join(one, keyed["id"].eqNullSafe(one["_id"]) & (keyed["print"] == one["_print"]), "left_semi").select(
+        "print", "text").dropDuplicates(["print"]), "texts")
+    classes = near_duplicate_classes(texts, id_column="print").select("print", F.col("component_id").alias("class"))
+    classed = work.keep(held.join(classes, "print"), "classed")
+    shared = classed.groupBy("key").agg(
+        F.min("class").alias("least"), F.max("class").alias("greatest"),
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "class"))["class"].alias("first_class"),
+    ).where("least < greatest").select("key", "first_class")
+    extra = F.when(F.col("class") == F.col("first_class"), F.array_remove("places", F.array_min("places"))).otherwise(F.col("places"))
+    drops = work.keep(classed.join(shared, "key").groupBy("print").agg(F.flatten(F.collect_list(extra)).alias("places")).where(
+        F.size("places") > 0).withColumnRenamed("print", "_print"), "drops")
     own = documents.drop("n_lines", "n_removed")
-    joined = own.join(drops, own[id_column].eqNullSafe(drops["_id"]) & (F.xxhash64(own[text_column]) == drops["_print"]), "left")
+    joined = own.join(drops, F.xxhash64(own[text_column]) == drops["_print"], "left")
     parts = F.split(own[text_column], "\n")
-    dropped = F.col("places").isNotNull() & (F.col("spread_chars") <= COPY_SHARE * F.length(own[text_column]))
+    dropped = F.col("places").isNotNull()
     cleaned = F.when(dropped, F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("places", i)), "\n")).otherwise(own[text_column])
     return joined.select(
         *[(cleaned.alias(c) if c == text_column else own[c]) for c in own.columns],
