@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlake.llm.boilerplate import remove_boilerplate
-from govlake.llm.contamination import benchmark_matches
+from govlake.llm.contamination import SLOP, benchmark_matches
 from govlake.llm.near_duplicates import near_duplicate_classes
 from govlake.llm.packing import pack_documents
 from govlake.llm.quality import classify_quality
@@ -39,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that hold no passage of a benchmark item, not even a slightly edited one."""
+    found = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), slop=SLOP)
     return docs.join(found.where(F.size("matches") > 0).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -27,6 +27,8 @@ from govlake.llm.tables import Workspace
 from govlake.llm.text import ALPHANUMERIC, words
 
 WINDOW = 10
+#: Words by which a proximity match may reach beyond its window's length on either side.
+SLOP = 2
 BLOCK_WORDS = 500_000
 #: Words of documents whose postings are laid out at once.
 SLICE_WORDS = 1_000_000
@@ -106,32 +108,41 @@ class Windows:
         self.anchor_bounds = np.searchsorted(anchor[self.by_anchor], np.arange(len(frequency) + 1))
 
     def find(self, term_at: np.ndarray, postings: np.ndarray, slop: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Window, first position and exactness of each match; ``term_at`` has free room at both ends."""
+        """Window, first position, position of its rarest word, and exactness of each match; ``term_at`` has free room at both ends."""
         terms = term_at[postings]
         n = self.anchor_bounds[terms + 1] - self.anchor_bounds[terms]
         postings, terms, n = postings[n > 0], terms[n > 0], n[n > 0]
         step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        window = self.by_anchor[np.repeat(self.anchor_bounds[terms], n) + step]
-        start = np.repeat(postings, n) - self.order[window, 0]
-        all_windows, all_starts = window, start
+        all_windows = self.by_anchor[np.repeat(self.anchor_bounds[terms], n) + step]
+        all_starts = np.repeat(postings, n) - self.order[all_windows, 0]
+        window, start = all_windows, all_starts
         for k in range(1, self.order.shape[1]):
             place = self.order[window, k]
             wanted = self.terms[window, place]
             same = (wanted < 0) | (term_at[start + place] == wanted)
             window, start = window[same], start[same]
         exact = np.ones(len(window), bool)
-        if slop is not None and len(all_windows):
-            size = self.order.shape[1]
-            near = np.ones(len(all_windows), bool)
-            around = term_at[all_starts[:, None] + np.arange(-slop, size + slop)]
-            for k in range(size):
-                wanted = self.terms[all_windows, k][:, None]
-                near &= (wanted[:, 0] < 0) | (around == wanted).any(1)
-            keys = set(zip(window.tolist(), start.tolist()))
-            near &= np.array([x not in keys for x in zip(all_windows.tolist(), all_starts.tolist())], bool)
-            window, start = np.append(window, all_windows[near]), np.append(start, all_starts[near])
-            exact = np.append(exact, np.zeros(near.sum(), bool))
-        return window, start, exact
+        if slop is not None:
+            near, near_start = self._near(term_at, all_windows, all_starts, slop)
+            new = ~np.isin(near * len(term_at) + near_start, window * len(term_at) + start)
+            window, start = np.append(window, near[new]), np.append(start, near_start[new])
+            exact = np.append(exact, np.zeros(new.sum(), bool))
+        return window, start, start + self.order[window, 0], exact
+
+    def _near(self, term_at: np.ndarray, window: np.ndarray, start: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
+        """Windows whose words all stand, as often as they occur in the window, at most ``slop`` words outside its place."""
+        size = self.order.shape[1]
+        for k in range(1, size):  # the next rarest word first, so that few candidates are left soon
+            place = self.order[window, k]
+            wanted = self.terms[window, place]
+            held, needed = np.zeros(len(window), np.int8), np.zeros(len(window), np.int8)
+            for at in range(-slop, size + slop):
+                held += (term_at[start + at] == wanted) & (at < self.length[window] + slop)
+            for at in range(size):
+                needed += self.terms[window, at] == wanted
+            same = (wanted < 0) | (held >= needed)
+            window, start = window[same], start[same]
+        return window, start
 
 
 def _match(windows: Windows, slop: int | None):
@@ -151,17 +162,18 @@ def _match(windows: Windows, slop: int | None):
                 postings = part.column("positions").flatten().to_numpy() + np.repeat(bases, held)
                 term_at = np.full(bases[-1] + lengths[last - 1] + 2 * room, -2, np.int64)
                 term_at[postings] = part.column("terms").flatten().to_numpy()
-                window, start, exact = windows.find(term_at, postings, slop)
+                window, start, anchor, exact = windows.find(term_at, postings, slop)
                 n = windows.item_bounds[window + 1] - windows.item_bounds[window]
                 step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 item = windows.items[np.repeat(windows.item_bounds[window], n) + step]
-                row = np.searchsorted(bases, np.repeat(start + (slop or 0), n), "right") - 1
+                row = np.searchsorted(bases, np.repeat(anchor, n), "right") - 1
                 found = pd.DataFrame({
-                    "row": part.column("row").to_numpy()[row], "item": item, "exact": np.repeat(exact, n),
+                    "row": part.column("row").to_numpy()[row], "row_at": row, "item": item, "exact": np.repeat(exact, n),
                     "start": np.repeat(start, n) - bases[row], "length": np.repeat(windows.length[window], n)})
                 # Windows of an item that overlap or touch make one passage.
                 found = found.sort_values(["row", "item", "exact", "start"], ignore_index=True)
-                end = found["start"] + found["length"]
+                end = np.minimum(found["start"] + found["length"], lengths[first:last][found["row_at"]])
+                found["start"] = found["start"].clip(lower=0)
                 same = found[["row", "item", "exact"]].eq(found[["row", "item", "exact"]].shift()).all(axis=1)
                 passage = (~(same & (found["start"] <= end.shift()))).cumsum()
                 spans = found.assign(end=end).groupby(passage).agg(
@@ -178,7 +190,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     """Columns ``id_column``, n_words and matches, one row for each row of ``documents``.
 
     ``matches`` is an array of (item, start, end, exact): passages by word position,
-    end exclusive, that consist of windows of the item. Words are runs of ASCII
+    end exclusive, that consist of windows of the item. With ``slop``, those that are
+    not exact hold all words of a window nearby, in any order. Words are runs of ASCII
     letters and digits (A-Z as a-z) and of any non-ASCII characters. An item with
     fewer words than a window is one window. Null texts and items without words
     match nothing; repeated rows are returned as often as they occur. Other columns

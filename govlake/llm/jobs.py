@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlake.llm.boilerplate import remove_boilerplate
-from govlake.llm.contamination import benchmark_matches, covered_words
+from govlake.llm.contamination import SLOP, benchmark_matches, covered_words
 from govlake.llm.near_duplicates import near_duplicate_classes
 from govlake.llm.packing import pack_documents
 from govlake.llm.personal_data import BASE_KINDS, find_personal_data
@@ -37,13 +37,15 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document belong to passages of which benchmark items."""
-    found = benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
-    items = F.array_sort(F.transform(F.array_distinct(F.filter(F.col("matches")["item"], lambda x: x.isNotNull())), lambda x: x.cast("string")))
-    hit = covered_words(F.col("matches"))
+    """How many words of each document belong to passages of which benchmark items, and edited passages as item:start:end."""
+    found = benchmark_matches(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), slop=SLOP)
+    exact = F.filter("matches", lambda m: m["exact"])
+    near = F.transform(F.filter("matches", lambda m: ~m["exact"]), lambda m: F.concat_ws(":", *[m[k].cast("string") for k in ("item", "start", "end")]))
+    items = F.array_sort(F.transform(F.array_distinct(F.filter(exact["item"], lambda x: x.isNotNull())), lambda x: x.cast("string")))
+    hit = covered_words(exact)
     return found.select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"), F.array_join(near, ",").alias("nearby"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
