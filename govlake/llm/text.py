@@ -34,12 +34,16 @@ def _word_table(separators: bytes, lower: bool = True) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     if lower:
         table[65:91] += 32
+    if 0 not in separators:
+        table[0] = separators[0]  # 0 marks separators, and no byte of a word is folded to one of them
     table[list(separators)] = 0
     return table
 
 
 #: Words are runs of anything but ASCII white space; A-Z count as a-z.
 SPACED = _word_table(bytes([0x20, *range(0x09, 0x0E)]))
+#: The same with upper and lower case told apart.
+CASED = _word_table(bytes([0x20, *range(0x09, 0x0E)]), lower=False)
 #: Words are runs of letters, digits and non-ASCII characters; A-Z count as a-z.
 ALPHANUMERIC = _word_table(bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
 #: "Words" are whole lines.
@@ -110,15 +114,19 @@ def hashed(first: int, offsets: np.ndarray, data: np.ndarray, table: np.ndarray)
     heads = offsets[:-1][offsets[:-1] < len(data)]
     begins[heads] = inside[heads]
     starts = np.flatnonzero(begins)
-    if len(starts):
-        powers, inverses = _powers_up_to(len(data))
-        values = _BYTE_VALUES[folded]
-        values *= powers[: len(data)]
-        values *= inside
-        hashes = mix(np.add.reduceat(values, starts) * inverses[starts])
-    else:
-        hashes = np.zeros(0, np.uint64)
-    return Words(first, np.searchsorted(starts, offsets), hashes, starts, data, offsets)
+    return Words(first, np.searchsorted(starts, offsets), stretch_hashes(folded, starts, inside), starts, data, offsets)
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, counted: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes that begins at ``starts``; only ``counted`` bytes matter."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    powers, inverses = _powers_up_to(len(data))
+    values = _BYTE_VALUES[data]
+    values *= powers[: len(data)]
+    if counted is not None:
+        values *= counted
+    return mix(np.add.reduceat(values, starts) * inverses[starts])
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

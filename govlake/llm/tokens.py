@@ -1,63 +1,156 @@
-"""Byte-pair token ids of whole texts, fast enough for whole corpora.
+"""Token ids of whole text columns, with every distinct stretch of text encoded once.
 
-Most words of a corpus repeat, so each process keeps the ids of words it has met.
-A text is cut at its single spaces, where tokens never meet; texts in which
-white space follows a space are encoded as a whole.
+Most words of a corpus repeat. A column is cut at spaces where no token of the
+vocabulary can reach across, the stretches are hashed, and only those that the
+process has not met yet go through the tokenizer; ids are then gathered with NumPy.
 """
 
 from __future__ import annotations
 
-import base64
+import json
 import os
-import struct
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import chain
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import sentencepiece
 import tiktoken
 
-#: How this vocabulary splits a text before merging bytes.
+from govlake.llm.text import chunks, stretch_hashes
+
+#: How the byte-level vocabulary splits a text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-CACHED_WORDS = 400_000
+#: Known stretches and ids that a process keeps before it starts anew.
+CACHED_STRETCHES, CACHED_IDS = 1_000_000, 16_000_000
+
+# A space belongs to the word behind it unless white space may follow: ASCII white space and
+# control characters, or the first byte of a wider white space character.
+_FOLLOWS_SPACE = np.ones(256, bool)
+_FOLLOWS_SPACE[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
+
+
+class Encoded(NamedTuple):
+    """Ids of consecutive rows of a column."""
+
+    first: int  # the first row
+    ids: np.ndarray
+    bounds: np.ndarray  # row first + i has the ids bounds[i]:bounds[i + 1]
+
 
+class ColumnEncoder:
+    """Encodes text columns with ``encode``, which turns a list of texts into lists of ids.
 
-class _Words(dict):
-    def __init__(self, encode):
-        super().__init__()
+    With ``special``, ``encode`` knows special tokens by their strings, all of which begin with "<".
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], special: bool = False):
         self.encode = encode
+        self.joins = _FOLLOWS_SPACE.copy()
+        self.joins[ord("<")] &= not special
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _cut(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """The first byte of each stretch."""
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:-2] = (data[1:-1] == 0x20) & (data[:-2] != 0x20) & self.joins[data[2:]]
+        # A space at the end of a row is followed by nothing of its own.
+        begins[offsets[1:] - 1] = False
+        begins[offsets] = True
+        return np.flatnonzero(begins[:-1])
+
+    def _places(self, distinct: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> np.ndarray:
+        """Where the ids of each distinct stretch are kept."""
+        if len(self.known) > CACHED_STRETCHES or len(self.ids) > CACHED_IDS:
+            self._forget()
+        keys = distinct.tolist()
+        places = np.array([self.known.get(key, -1) for key in keys])
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            held = data.tobytes()
+            found = self.encode([held[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            places[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self.known.update(zip(distinct[new].tolist(), places[new].tolist()))
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(list(map(len, found)))))
+            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32)))
+        return places
+
+    def column(self, texts: pa.Array) -> Iterator[Encoded]:
+        """The ids of every row; a null is an empty text."""
+        for first, offsets, data in chunks(texts):
+            yield self.rows(first, offsets, data)
+
+    def rows(self, first: int, offsets: np.ndarray, data: np.ndarray) -> Encoded:
+        """The ids of one chunk of a column."""
+        if not len(data):
+            return Encoded(first, np.zeros(0, np.int32), np.zeros(len(offsets), np.int64))
+        starts = self._cut(offsets, data)
+        distinct, at, which = np.unique(stretch_hashes(data, starts), return_index=True, return_inverse=True)
+        ends = np.append(starts[1:], len(data))
+        place = self._places(distinct, starts[at], ends[at], data)[which]
+        sizes = self.ends[place + 1] - self.ends[place]
+        total = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.repeat(self.ends[place] - total[:-1], sizes) + np.arange(total[-1])]
+        return Encoded(first, ids, total[np.searchsorted(starts, offsets)])
 
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise _Spaced
-        ids = self.encode(" " + word)
-        packed = struct.pack(f"<{len(ids)}H", *ids)
-        if len(self) < CACHED_WORDS and len(word) < 64:
-            self[word] = packed
-        return packed
 
+def _bytes_of_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable ones for themselves, others in order from 256 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
-class _Spaced(Exception):
-    """White space follows a space."""
 
+def _folder(folder: str | None) -> str:
+    return folder or os.environ["TOKENIZER_DIR"]
 
-class TokenEncoder:
-    """Ids of the vocabulary ``byte_bpe_50k`` in ``folder`` (default: the environment's TOKENIZER_DIR) as 16-bit integers."""
+
+class ByteVocabulary:
+    """The byte-level vocabulary ``byte_bpe_50k.json`` in ``folder`` (default: the environment's TOKENIZER_DIR)."""
+
+    def __init__(self, folder: str | None = None, special: bool = True):
+        with open(os.path.join(_folder(folder), "byte_bpe_50k.json"), encoding="utf-8") as file:
+            entries = json.load(file)["model"]["vocab"]
+        values = _bytes_of_characters()
+        entries.pop(END_OF_TEXT, None)
+        ranks = {bytes(map(values.__getitem__, entry)): number for entry, number in entries.items()}
+        self.tokens = sorted(ranks, key=ranks.__getitem__)
+        encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        plain = encoding.encode_ordinary
+
+        def encode(text: str) -> list[int]:
+            return encoding.encode(text, allowed_special="all") if special and END_OF_TEXT in text else plain(text)
+
+        self.encoder = ColumnEncoder(lambda texts: list(map(encode, texts)), special)
+
+
+class PieceVocabulary:
+    """The vocabulary ``piece_bpe_32k.model`` in ``folder``, for texts that begin with a space.
+
+    The tokenizer itself puts a space before each text, so the first one is taken off.
+    """
 
     def __init__(self, folder: str | None = None):
-        path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-        self.words = _Words(self.encoding.encode_ordinary)
-
-    def _whole(self, text: str) -> bytes:
-        ids = self.encoding.encode(text, allowed_special="all")
-        return struct.pack(f"<{len(ids)}H", *ids)
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 16-bit integers."""
-        if END_OF_TEXT in text:
-            return self._whole(text)
-        first, *rest = text.split(" ")
-        try:
-            return self._whole(first) + b"".join(map(self.words.__getitem__, rest))
-        except _Spaced:
-            return self._whole(text)
+        model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(_folder(folder), "piece_bpe_32k.model"))
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.tokens = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.encoder = ColumnEncoder(lambda texts: model.encode([t[1:] for t in texts], num_threads=1))
+
+
+@cache
+def byte_vocabulary(folder: str | None = None, special: bool = True) -> ByteVocabulary:
+    """The process's own ``ByteVocabulary``, which keeps what it has met from task to task."""
+    return ByteVocabulary(folder, special)
+
+
+@cache
+def piece_vocabulary(folder: str | None = None) -> PieceVocabulary:
+    """The process's own ``PieceVocabulary``."""
+    return PieceVocabulary(folder)
