@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from govlake.llm.alignment import align_vocabularies
 from govlake.llm.boilerplate import remove_boilerplate
 from govlake.llm.contamination import SLOP, benchmark_matches, covered_words
 from govlake.llm.near_duplicates import near_duplicate_classes
@@ -116,3 +117,10 @@ def _trusted(labels: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is fit for training, and whether it stays."""
     return classify_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two vocabularies spell each document, where their tokens end together, and how usual these meetings are."""
+    found = align_vocabularies(_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
