@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from govlake.llm.alignment import align_vocabularies
 from govlake.llm.boilerplate import remove_boilerplate
 from govlake.llm.contamination import SLOP, benchmark_matches, covered_words
+from govlake.llm.language_model import score_documents
 from govlake.llm.near_duplicates import near_duplicate_classes
 from govlake.llm.packing import pack_documents
 from govlake.llm.personal_data import BASE_KINDS, find_personal_data
@@ -124,3 +125,9 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     found = align_vocabularies(_table(spark, data_dir, "documents"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of the corpus, which a tenth of the documents is kept out of."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_documents(_table(spark, data_dir, "documents"), held_out)
