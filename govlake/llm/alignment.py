@@ -132,7 +132,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def _rate(counts: pa.Table):
-    """Replace the column ``links`` by numbers of links, of those with their second id's best partner, and the sum of counts."""
+    """Turns a column of links into numbers of links, of those with their second id's best partner, and the sum of counts."""
     code = counts["a"].to_numpy().astype(np.int64) << 16 | counts["b"].to_numpy()
     order = np.argsort(code)
     code, n = code[order], counts["n"].to_numpy()[order]
@@ -140,18 +140,15 @@ def _rate(counts: pa.Table):
     np.maximum.at(most, code & 0xFFFF, n)
     best = n == most[code & 0xFFFF]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = batch.column("links")
-            pairs = _pairs(links)
-            at = np.searchsorted(code, pairs["a"].astype(np.int64) << 16 | pairs["b"])
-            sizes = pc.binary_length(links).to_numpy() // _PAIR.itemsize
-            ends = np.concatenate(([0], np.cumsum(sizes)))
-            sums = [np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[ends] for x in (best, n)] if len(n) else [ends * 0] * 2
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sizes.astype(np.int64)), *[pa.array(np.diff(x)) for x in sums]],
-                                             [*batch.schema.names[:-1], "n_links", "n_best", "count_sum"])
+    def run(links: pa.Array) -> pa.Array:
+        pairs = _pairs(links)
+        at = np.searchsorted(code, pairs["a"].astype(np.int64) << 16 | pairs["b"])
+        sizes = pc.binary_length(links).to_numpy().astype(np.int64) // _PAIR.itemsize
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        sums = [np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[ends] for x in (best, n)]
+        return pa.StructArray.from_arrays([pa.array(sizes), *[pa.array(np.diff(x)) for x in sums]], ["n_links", "n_best", "count_sum"])
 
-    return run
+    return F.arrow_udf(run, "n_links bigint, n_best bigint, count_sum bigint")
 
 
 def align_vocabularies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
@@ -168,6 +165,5 @@ def align_vocabularies(documents: DataFrame, id_column: str = "doc_id", text_col
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     aligned = work.keep(texts.mapInArrow(_align(tokenizer_dir), _ALIGNED.format(id=id_type)), "aligned")
-    counts = count_links(aligned).toArrow()
-    schema = _ALIGNED.format(id=id_type).replace("links binary", "n_links bigint, n_best bigint, count_sum bigint")
-    return aligned.mapInArrow(_rate(counts), schema).withColumnRenamed("id", id_column)
+    rated = aligned.withColumn("rated", _rate(count_links(aligned).toArrow())("links"))
+    return rated.select(F.col("id").alias(id_column), "n_a", "n_b", "n_groups", "groups", "rated.*")

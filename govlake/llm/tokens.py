@@ -54,7 +54,7 @@ class ColumnEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes in order, and where their ids are
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _cut(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -70,14 +70,17 @@ class ColumnEncoder:
         """Where the ids of each distinct stretch are kept."""
         if len(self.known) > CACHED_STRETCHES or len(self.ids) > CACHED_IDS:
             self._forget()
-        keys = distinct.tolist()
-        places = np.array([self.known.get(key, -1) for key in keys])
-        new = np.flatnonzero(places < 0)
+        at = np.searchsorted(self.known, distinct)
+        held = at < len(self.known)
+        held[held] = self.known[at[held]] == distinct[held]
+        new = np.flatnonzero(~held)
+        places = np.empty(len(distinct), np.int64)
+        places[held] = self.places[at[held]]
         if len(new):
-            held = data.tobytes()
-            found = self.encode([held[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            text = data.tobytes()
+            found = self.encode([text[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
             places[new] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known.update(zip(distinct[new].tolist(), places[new].tolist()))
+            self.known, self.places = np.insert(self.known, at[new], distinct[new]), np.insert(self.places, at[new], places[new])
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(list(map(len, found)))))
             self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32)))
         return places
