@@ -27,6 +27,9 @@ from govlake.llm.tables import Workspace
 from govlake.llm.text import chunks
 from govlake.llm.tokens import Encoded, byte_vocabulary, piece_vocabulary
 
+#: Text that is aligned at once.
+ALIGNED_BYTES = 1 << 19
+
 _ALIGNED = "id {id}, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 _PAIR = np.dtype([("a", "<u2"), ("b", "<u2")])
 
@@ -94,18 +97,20 @@ def _align(folder: str | None):
         byte, piece = byte_vocabulary(folder, special=False), piece_vocabulary(folder)
         one, other = Side.of(byte.tokens), Side.of(piece.tokens)
         for batch in batches:
-            # Both vocabularies spell words with the space before them; an empty text has no tokens.
             texts = batch.column("text").cast(pa.large_binary())
             blank, nothing = pa.scalar(b" ", texts.type), pa.scalar(b"", texts.type)
-            texts = texts.fill_null(nothing)
-            texts = pc.if_else(pc.equal(texts, nothing), nothing, pc.binary_join_element_wise(blank, texts, nothing))
-            for first, offsets, data in chunks(texts):
-                rows = texts.slice(first, len(offsets) - 1)
+            for first, offsets, _ in chunks(batch.column("text"), ALIGNED_BYTES):
+                # Both vocabularies spell words with the space before them; an empty text has no tokens.
+                rows = texts.slice(first, len(offsets) - 1).fill_null(nothing)
+                rows = pc.if_else(pc.equal(rows, nothing), nothing, pc.binary_join_element_wise(blank, rows, nothing))
+                _, offsets, data = next(chunks(rows, limit=rows.nbytes))
                 a, b, groups, pairs, bounds = align(rows, byte.encoder.rows(first, offsets, data), piece.encoder.rows(first, offsets, data), one, other)
                 links = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(bounds * _PAIR.itemsize), pa.py_buffer(pairs)])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(first, len(rows)), *[pa.array(np.diff(x)) for x in (a.bounds, b.bounds, bounds)], groups.cast(pa.string()), links.cast(pa.binary())],
                     ["id", "n_a", "n_b", "n_groups", "groups", "links"])
+                # Joins leave memory behind that Arrow would keep for later ones.
+                pa.default_memory_pool().release_unused()
 
     return run
 

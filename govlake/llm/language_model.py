@@ -34,7 +34,8 @@ START_WORDS, START_ROUNDS = 500_000, 15
 ROUNDS = 2
 #: Words at most whose emissions go to every task (24 bytes each).
 FREQUENT_WORDS = 1 << 20
-CHUNK_BYTES = 8 << 20
+#: Tokens of whole texts that are looked at together.
+TOGETHER = 1 << 19
 
 #: Stands behind the last word of every text.
 _END = np.uint64(0)
@@ -77,13 +78,21 @@ class Model(NamedTuple):
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """First row, distinct hashes, each token's number among them, and tokens of each row, the end included."""
-    for found in words(column, SPACED, CHUNK_BYTES):
+    held: list[np.ndarray] = []
+    lengths: list[np.ndarray] = []
+    first = rows = 0
+    for found in words(column, SPACED):
         sizes = np.diff(found.bounds) + 1
         hashes = np.full(sizes.sum(), _END)
         inner = np.ones(len(hashes), bool)
         inner[np.cumsum(sizes) - 1] = False
         hashes[inner] = found.hashes
-        yield found.first, *np.unique(hashes, return_inverse=True), sizes
+        held.append(hashes)
+        lengths.append(sizes)
+        rows += len(sizes)
+        if rows == len(column) or sum(map(len, held)) >= TOGETHER:
+            yield first, *np.unique(np.concatenate(held), return_inverse=True), np.concatenate(lengths)
+            first, held, lengths = rows, [], []
 
 
 def _numbers(hashes: np.ndarray, seen: np.ndarray, states: np.ndarray) -> pa.RecordBatch:

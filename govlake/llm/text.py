@@ -86,7 +86,9 @@ class Words(NamedTuple):
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, row offsets and bytes of slices of a text column; a null is an empty text."""
-    column = column.cast(pa.large_string()).fill_null("") if len(column) else column.cast(pa.large_string())
+    column = column.cast(pa.large_binary())
+    if column.null_count:
+        column = column.fill_null(b"")
     if not len(column):
         return
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
