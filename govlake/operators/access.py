@@ -239,6 +239,32 @@ def datasource_usage(elements: DataFrame, datasources: DataFrame) -> DataFrame:
             .select("client", "datasource_id", "datasource_type", "datasets", "reports"))
 
 
+def datasource_exposure(elements: DataFrame, datasources: DataFrame, grants: DataFrame) -> DataFrame:
+    """Who can see data from each source: through a dataset that uses it, a report on one, or a workspace holding either.
+
+    ``datasets`` counts the datasets using the source that the principal reaches. Groups are not expanded.
+    """
+    day = ["client", "snapshot_date"]
+    sources = _dataset_sources(elements).where(F.col("dataset_id").isNotNull() & F.col("datasource_id").isNotNull())
+    homes = (elements.where(F.col("collection").isin("datasets", "reports") & F.col("members").isNotNull())
+             .select(*day, F.col("object_type").alias("type"), F.col("object_id").alias("id"), "workspace_id").distinct())
+    used = sources.select(*day, "dataset_id").distinct()
+    on_reports = (_reports(elements).select(*day, F.col("dataset_ref").alias("dataset_id"), F.col("report_id").alias("id"))
+                  .join(used, [*day, "dataset_id"]).withColumn("type", F.lit("report")))
+    objects = used.select("*", F.col("dataset_id").alias("id"), F.lit("dataset").alias("type")).unionByName(on_reports).distinct()
+    # What a right may be held on to reach a dataset.
+    targets = (objects.select(*day, "dataset_id", "type", "id")
+               .unionByName(objects.join(homes, [*day, "type", "id"]).select(*day, "dataset_id", F.lit("workspace").alias("type"), F.col("workspace_id").alias("id")))
+               .distinct())
+    held = grants.select(*day, F.col("objectType").alias("type"), F.col("objectID").alias("id"), F.col("userID").alias("user_id")).distinct()
+    reached = (held.join(targets, [*day, "type", "id"]).groupBy(*day, "user_id", "dataset_id")
+               .agg(F.max(F.col("type") == "workspace").alias("via_workspace")))
+    exposed = (reached.join(sources, [*day, "dataset_id"]).groupBy(*day, "datasource_id", "user_id")
+               .agg(F.count(F.lit(1)).alias("datasets"), F.max("via_workspace").alias("via_workspace")))
+    return (exposed.join(_source_types(datasources), [*day, "datasource_id"], "left")
+            .select("client", "datasource_id", "user_id", "datasource_type", "datasets", "via_workspace"))
+
+
 def attribute(name: str) -> F.Column:
     """An object attribute by name; null when the object lacks it."""
     return F.try_element_at("attributes", F.lit(name))

@@ -219,15 +219,13 @@ def scan_datasources(parsed: DataFrame) -> DataFrame:
 class ScanModel:
     """The flattened views of a set of scan results, built once per job.
 
-    ``parsed`` is persisted when ``cache`` is set, so that a job writing many
-    silver tables decodes each landed document once. Without ``drop_copies``,
+    ``scan_results`` are landed scans, or stored ones whose document ``doc`` is parsed
+    already: jobs that need several views should read these. Without ``drop_copies``,
     rows of scans landed twice repeat: for jobs that only take distinct values.
     """
 
-    def __init__(self, scan_results: DataFrame, cache: bool = False, drop_copies: bool = True):
-        self.parsed = parse_scans(scan_results, drop_copies)
-        if cache:
-            self.parsed = self.parsed.persist()
+    def __init__(self, scan_results: DataFrame, drop_copies: bool = True):
+        self.parsed = scan_results if "doc" in scan_results.columns else parse_scans(scan_results, drop_copies)
         self.workspaces = scanned_workspaces(self.parsed)
         self.elements = collection_elements(self.workspaces)
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from govlake.operators import access, governance as G, pages, scans
 from govlake.operators.activity import distinct_events, report_views
-from govlake.session import prepare
+from govlake.plans.lake import store_scans
+from govlake.session import prepare, run_folder
 from govlake.sources.tables import Landed
 
 
@@ -81,7 +82,7 @@ def capacity_view_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenant_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant and day: workspaces, objects, grants, users, views and viewers."""
     landed = _landed(spark, data_dir)
-    model = scans.ScanModel(landed.scan_results, drop_copies=False)
+    model = scans.ScanModel(store_scans(landed.scan_results, f"{run_folder(spark, 'silver')}/scans"))
     return G.tenant_daily_summary(landed.scan_results, landed.activity_events, model.workspaces,
                                   model.workspace_content(), model.user_access(), model.silver_users(),
                                   report_views(landed.activity_events))
@@ -107,7 +108,7 @@ def grants_without_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def views_without_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report views by principals holding no grant on the report or its workspace."""
     landed = _landed(spark, data_dir)
-    model = scans.ScanModel(landed.scan_results, drop_copies=False)
+    model = scans.ScanModel(store_scans(landed.scan_results, f"{run_folder(spark, 'silver')}/scans"))
     logins = G.principal_logins(pages.directory_users(landed.directory_pages), model.silver_users())
     return G.views_without_access(report_views(landed.activity_events), model.user_access(), model.workspace_content(),
                                   landed.scan_results, logins)

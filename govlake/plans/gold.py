@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlake.operators import merge
+from govlake.operators import merge, monitoring
 from govlake.operators.history import object_history, versions_on_days
 from govlake.operators.scans import ScanModel
 from govlake.plans import lake, streams
 from govlake.session import prepare, run_folder
+from govlake.sources.buckets import BucketedTable
 from govlake.sources.lake import path_exists, read_parquet, replace_partitions
 from govlake.sources.tables import Landed
+from govlake.streaming.activities import activity_fact
 
 GOLD_TABLES = ["dim_users", "dim_workspaces", "dim_reports", "dim_datasets", "fact_user_access", "fact_workspace_content"]
 HISTORY_SCHEMA = ("collection string, object_id string, attributes map<string,string>, valid_from date, valid_to date, "
@@ -126,7 +128,84 @@ def orphan_keys(gold: dict[str, DataFrame], activities: DataFrame) -> DataFrame:
 def star_schema_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the gold facts that no dimension holds, after loading everything landed."""
     landed = Landed(prepare(spark), data_dir)
-    root = run_folder(spark, "gold")
-    lake.silver_to_gold(lake.silver_tables(ScanModel(landed.scan_results), landed.workspace_pages), root)
+    root = lake.load_gold(landed, run_folder(spark, "lake"))
     gold = {table: read_parquet(spark, f"{root}/{table}") for table in GOLD_TABLES}
     return orphan_keys(gold, streams.incremental_activities(spark, data_dir))
+
+
+def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each tenant has in each gold table, and when they were loaded, read back from the stored tables."""
+    landed = Landed(prepare(spark), data_dir)
+    root = run_folder(spark, "lake")
+    gold = lake.load_gold(landed, root)
+    tables = {table: read_parquet(spark, f"{gold}/{table}") for table in GOLD_TABLES}
+    tables["fact_activities"] = activity_fact(spark, streams.load_activity_fact(spark, data_dir, root)).read()
+    tables["fact_cloud_spend"] = lake.load_cost_history(landed.cost_responses, f"{gold}/fact_cloud_spend")
+    return monitoring.freshness(tables)
+
+
+#: Number column and id of the dimensions that the published activity fact points to.
+PUBLISHED_KEYS = {"dim_users": ("user_key", "graphId"), "dim_workspaces": ("workspace_key", "id"), "dim_reports": ("report_key", "object_id")}
+
+
+def number_rows(rows: DataFrame, column: str, after: int) -> DataFrame:
+    """``rows`` numbered without gaps from ``after + 1`` on, in no particular order.
+
+    Every task numbers its own rows; only the tasks' row counts reach the driver.
+    """
+    task, place = F.shiftright("_place", 33), F.col("_place").bitwiseAND((1 << 33) - 1)
+    placed = rows.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    starts, total = [], after + 1
+    for number, count in sorted(placed.groupBy(task.alias("task")).count().collect()):
+        starts.append((number, total))
+        total += count
+    offsets = rows.sparkSession.createDataFrame(starts, "_task bigint, _start bigint")
+    return placed.join(offsets, task == F.col("_task")).withColumn(column, F.col("_start") + place).drop("_place", "_task", "_start")
+
+
+def publish_dimension(dimension: DataFrame, path: str, column: str, keys: list[str]) -> DataFrame:
+    """Add new rows of a gold dimension to its published form, each with a number of its own in ``column``.
+
+    Rows keep the number they were given first. The row with number 0 stands for unknown members.
+    """
+    spark = dimension.sparkSession
+    schema = dimension.withColumn(column, F.lit(0).cast("bigint")).schema
+    table = BucketedTable(spark, path, schema, keys)
+    last = table.read().agg(F.max(column)).first()[0]
+    if last is None:
+        last = 0
+        table.append(spark.range(1).select(F.col("id").alias(column)))
+    known = table.read().where(F.col(column) > 0)
+    table.append(number_rows(merge.unseen_rows(dimension, known, keys), column, last))
+    return table.read()
+
+
+def publish_activities(events: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """The activity fact with the numbers of its report, workspace and user, and its day as a number.
+
+    Ids compare exactly within a tenant. A user is found by email address in any case; of several
+    the smallest graphId counts. What no dimension holds has number 0.
+    """
+    for name, source in (("dim_workspaces", "WorkspaceId"), ("dim_reports", "ReportId")):
+        column, key = PUBLISHED_KEYS[name]
+        known = dimensions[name].where(F.col(column) > 0).select("client", F.col(key).alias(source), column)
+        events = events.join(known, ["client", source], "left")
+    users = dimensions["dim_users"].where((F.col("user_key") > 0) & (F.col("emailAddress") != ""))
+    users = (users.groupBy("client", F.lower("emailAddress").alias("_login"))
+             .agg(F.min(F.struct("graphId", "user_key")).alias("_user")).select("client", "_login", "_user.*"))
+    events = events.withColumn("_login", F.lower("UserId")).join(users, ["client", "_login"], "left")
+    return events.select("client", "Id", F.date_format("activity_date", "yyyyMMdd").cast("int").alias("date_key"), "graphId", "ReportId", "WorkspaceId",
+                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("user_key", "report_key", "workspace_key")])
+
+
+def publish_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold for tools that relate tables by one number; returns the published activity fact."""
+    landed = Landed(prepare(spark), data_dir)
+    root = run_folder(spark, "lake")
+    gold = lake.load_gold(landed, root)
+    dimensions = {
+        name: publish_dimension(read_parquet(spark, f"{gold}/{name}"), f"{root}/published/{name}", column, ["client", key])
+        for name, (column, key) in PUBLISHED_KEYS.items()}
+    events = activity_fact(spark, streams.load_activity_fact(spark, data_dir, root)).read()
+    publish_activities(events, dimensions).write.parquet(f"{root}/published/fact_activities")
+    return read_parquet(spark, f"{root}/published/fact_activities")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from govlake.plans.activity_sql import ACTIVITY_DAY_EXTRACT
+from govlake.plans.activity_sql import ACTIVITY_DAY_EXTRACT, INCREMENTAL_ACTIVITIES
 from govlake.plans.costs_sql import COST_HISTORY_LOAD
 from govlake.plans.directory_sql import DIRECTORY_SNAPSHOT_LOAD, LICENCE_COUNTS_BY_SKU, WORKSPACE_SNAPSHOT_LOAD
-from govlake.plans.scans_sql import OBJECT_DIMENSIONS, SCAN_WORKSPACES, USER_ACCESS, WORKSPACE_CONTENT
+from govlake.plans.scans_sql import GOLD_DIM_USERS, GOLD_FACT_USER_ACCESS, OBJECT_DIMENSIONS, SCAN_WORKSPACES, SCANNED_DATASETS, USER_ACCESS, WORKSPACE_CONTENT
 
 DEPARTMENT_ADOPTION = f"""
 WITH people AS (
@@ -111,3 +111,63 @@ SELECT client, collection, object_id, any_value(attributes) AS attributes, min(s
 FROM runs JOIN (SELECT client, max(day_no) AS last_no FROM days GROUP BY client) USING (client)
 GROUP BY client, collection, object_id, list_sort(map_entries(attributes)::VARCHAR[]), run
 """
+
+DATASOURCE_EXPOSURE = f"""
+WITH {SCANNED_DATASETS},
+uses AS (SELECT DISTINCT client, dataset_id, datasource_id FROM dataset_sources WHERE dataset_id IS NOT NULL AND datasource_id IS NOT NULL),
+access AS (SELECT a.* FROM user_access a JOIN latest l ON l.client = a.client AND l.latest_day = a.snapshot_date),
+homes AS (SELECT client, collection, object_id, workspace_id FROM latest_elements),
+reports AS (SELECT client, report_id, dataset_ref FROM lineage_reports),
+reached AS (
+  SELECT u.client, a.userID AS user_id, u.dataset_id, false AS ws FROM uses u JOIN access a ON a.client = u.client AND a.objectID = u.dataset_id AND a.objectType = 'dataset'
+  UNION ALL
+  SELECT u.client, a.userID, u.dataset_id, false FROM uses u JOIN reports r ON r.client = u.client AND r.dataset_ref = u.dataset_id
+  JOIN access a ON a.client = u.client AND a.objectID = r.report_id AND a.objectType = 'report'
+  UNION ALL
+  SELECT u.client, a.userID, u.dataset_id, true FROM uses u JOIN homes h ON h.client = u.client AND h.object_id = u.dataset_id AND h.collection = 'datasets'
+  JOIN access a ON a.client = u.client AND a.objectID = h.workspace_id AND a.objectType = 'workspace'
+  UNION ALL
+  SELECT u.client, a.userID, u.dataset_id, true FROM uses u JOIN reports r ON r.client = u.client AND r.dataset_ref = u.dataset_id
+  JOIN homes h ON h.client = u.client AND h.object_id = r.report_id AND h.collection = 'reports'
+  JOIN access a ON a.client = u.client AND a.objectID = h.workspace_id AND a.objectType = 'workspace')
+SELECT u.client, u.datasource_id, r.user_id, any_value(t.datasource_type) AS datasource_type, count(DISTINCT u.dataset_id) AS datasets, bool_or(r.ws) AS via_workspace
+FROM uses u JOIN reached r ON r.client = u.client AND r.dataset_id = u.dataset_id JOIN latest l ON l.client = u.client
+LEFT JOIN source_types t ON t.client = u.client AND t.snapshot_date = l.latest_day AND t.datasource_id = u.datasource_id
+GROUP BY u.client, u.datasource_id, r.user_id
+"""
+
+SCHEMA_DRIFT = f"""
+WITH w AS MATERIALIZED (SELECT client, snapshot_date, workspace_json::JSON AS o FROM ({SCAN_WORKSPACES}) WHERE json_type(workspace_json::JSON) = 'OBJECT'),
+lists AS (SELECT client, snapshot_date, k AS collection, o -> k AS items FROM (SELECT *, unnest(json_keys(o)) AS k FROM w) WHERE json_type(o -> k) = 'ARRAY'),
+documents AS (
+  SELECT client, snapshot_date, NULL AS collection, o FROM w
+  UNION ALL SELECT client, snapshot_date, collection, unnest(json_extract(items, '$[*]')) FROM lists),
+found AS MATERIALIZED (
+  SELECT client, snapshot_date, collection, member, CASE json_type(o -> member) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+    WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type, count(*) AS documents
+  FROM (SELECT *, unnest(json_keys(o)) AS member FROM documents WHERE json_type(o) = 'OBJECT') GROUP BY ALL),
+days AS ({_DAYS}),
+changes AS (
+  SELECT f.client, d.snapshot_date, d.before AS other, f.collection, member, json_type, 'appeared' AS change, documents
+  FROM found f JOIN days d USING (client, snapshot_date) WHERE d.before IS NOT NULL
+  UNION ALL
+  SELECT f.client, d.snapshot_date, d.snapshot_date, f.collection, member, json_type, 'vanished', documents
+  FROM found f JOIN days d ON d.client = f.client AND d.before = f.snapshot_date)
+SELECT client, snapshot_date, collection, member, json_type, change, documents FROM changes c
+WHERE NOT EXISTS (SELECT 1 FROM found f WHERE f.client = c.client AND f.snapshot_date = c.other AND f.collection IS NOT DISTINCT FROM c.collection
+  AND f.member = c.member AND f.json_type = c.json_type)
+"""
+
+_WINNING_COSTS = COST_HISTORY_LOAD.replace("CAST(cost AS DECIMAL(30,6)) AS cost", "landed_at")
+TABLE_FRESHNESS = f"""
+WITH rows AS (
+  SELECT 'dim_users' AS table_name, client, first_loaded AS dwh_date FROM ({GOLD_DIM_USERS})
+  UNION ALL SELECT 'fact_user_access', client, first_loaded FROM ({GOLD_FACT_USER_ACCESS})
+  UNION ALL SELECT 'dim_workspaces', client, min(snapshot_date) FROM ({WORKSPACE_SNAPSHOT_LOAD}) GROUP BY client, id
+  UNION ALL SELECT 'dim_' || collection, client, min(snapshot_date) FROM ({OBJECT_DIMENSIONS}) WHERE collection IN ('reports', 'datasets') GROUP BY client, collection, object_id
+  UNION ALL SELECT 'fact_workspace_content', client, min(snapshot_date) FROM ({WORKSPACE_CONTENT}) GROUP BY client, workspaceID, objectID, objectType
+  UNION ALL SELECT 'fact_activities', client, first_landed_at::DATE FROM ({INCREMENTAL_ACTIVITIES})
+  UNION ALL SELECT 'fact_cloud_spend', client, landed_at::DATE FROM ({_WINNING_COSTS})),
+spans AS (SELECT table_name, client, count(*) AS rows, min(dwh_date) AS first_load, max(dwh_date) AS last_load FROM rows GROUP BY ALL)
+SELECT *, CAST(max(last_load) OVER (PARTITION BY table_name) - last_load AS INTEGER) AS days_behind FROM spans
+"""

@@ -25,7 +25,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from govlake.operators import activity as A
 from govlake.operators import costs as C
 from govlake.operators import merge, pages, scans
-from govlake.session import prepare, run_folder
+from govlake.session import prepare, run_folder, side_by_side
+from govlake.sources.buckets import BucketedTable
 from govlake.sources.lake import (
     escape_partition_value,
     partition_counts,
@@ -47,7 +48,8 @@ FIXED_SILVER_TABLES = ["workspaces", "users", "user_access", "workspace_content"
 
 
 def _write_silver(df: DataFrame, path: str, requested: DataFrame, partitions=DAY_PARTITIONS) -> StructType:
-    replace_partitions(df, path, partitions, requested)
+    """Replace the requested partitions, each row stamped with its load day ``dwh_date``; returns the schema without the stamp."""
+    replace_partitions(df.withColumn("dwh_date", F.col(partitions[1])), path, partitions, requested)
     return df.schema
 
 
@@ -148,11 +150,24 @@ def object_tables(dimensions: DataFrame, silver_root: str) -> dict[str, DataFram
     return tables
 
 
+def store_scans(scan_results: DataFrame, path: str, requested: DataFrame | None = None) -> DataFrame:
+    """Parse each landed scan once and keep it as a variant, by tenant and day; returns the stored rows.
+
+    Whatever reads the result selects from binary documents and never parses text again.
+    """
+    if requested is None:
+        requested = scan_results.select(*DAY_PARTITIONS).distinct()
+    parsed = scans.parse_scans(scan_results)
+    replace_partitions(parsed, path, DAY_PARTITIONS, requested)
+    return read_partitions(scan_results.sparkSession, path, parsed.schema, requested, DAY_PARTITIONS)
+
+
 def bronze_to_silver(scan_results: DataFrame, workspace_pages: DataFrame, silver_root: str,
                      requested: DataFrame | None = None) -> DataFrame:
     """Write every silver table for each requested tenant-day and report the rows written.
 
-    Without ``requested``, these are all tenant-days of the given rows. Each landed document is parsed once (the parsed scans are persisted).
+    Without ``requested``, these are all tenant-days of the given rows. Each scan is parsed
+    once, into the table ``scans``, from which the others are made side by side.
     Fixed tables report every requested tenant-day, with 0 when empty;
     collection tables report only non-empty tenant-days.
     """
@@ -160,7 +175,8 @@ def bronze_to_silver(scan_results: DataFrame, workspace_pages: DataFrame, silver
     if requested is None:
         requested = (scan_results.select(*DAY_PARTITIONS)
                      .unionByName(workspace_pages.select(*DAY_PARTITIONS)).distinct())
-    model = scans.ScanModel(scan_results, cache=True)
+    requested = requested.checkpoint()
+    model = scans.ScanModel(store_scans(scan_results, f"{silver_root}/scans", requested))
     fixed = {
         "workspaces": pages.workspace_rows(workspace_pages),
         "users": model.silver_users(),
@@ -169,26 +185,25 @@ def bronze_to_silver(scan_results: DataFrame, workspace_pages: DataFrame, silver
         "datasources": model.datasources(),
         "rejects": model.rejects(),
     }
-    reports = []
-    for name, df in fixed.items():
-        path = f"{silver_root}/{name}"
-        schema = _write_silver(df, path, requested)
-        reports.append(partition_counts(spark, path, schema, requested, DAY_PARTITIONS)
-                       .withColumn("table_name", F.lit(name)))
-    dims = model.object_dimensions().persist()
-    for collection, df in object_tables(dims, silver_root).items():
-        path = f"{silver_root}/objects/{escape_partition_value(collection)}"
-        schema = _write_silver(df, path, requested)
-        reports.append(partition_counts(spark, path, schema, requested, DAY_PARTITIONS)
-                       .where(F.col("rows_written") > 0)
-                       .withColumn("table_name", F.lit(collection)))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    result = out.select("client", "snapshot_date", "table_name", "rows_written").checkpoint()
-    dims.unpersist()
-    model.parsed.unpersist()
-    return result
+
+    def write(name: str, df: DataFrame, folder: str, empty: bool) -> DataFrame:
+        schema = _write_silver(df, f"{silver_root}/{folder}", requested)
+        counts = partition_counts(spark, f"{silver_root}/{folder}", schema, requested, DAY_PARTITIONS)
+        return counts.where(F.lit(empty) | (F.col("rows_written") > 0)).withColumn("table_name", F.lit(name))
+
+    def write_objects() -> DataFrame:
+        tables = object_tables(model.object_dimensions().checkpoint(), silver_root)
+        return written([lambda c=collection, df=df: write(c, df, f"objects/{escape_partition_value(c)}", False) for collection, df in tables.items()])
+
+    def written(jobs: list) -> DataFrame | None:
+        reports = side_by_side(spark, jobs)
+        for failed in (r for r in reports if isinstance(r, Exception)):
+            raise failed
+        reports = [r for r in reports if r is not None]
+        return merge.union_all(reports) if reports else None
+
+    jobs = [write_objects, *[lambda n=name, df=df: write(n, df, n, True) for name, df in fixed.items()]]
+    return written(jobs).select("client", "snapshot_date", "table_name", "rows_written").checkpoint()
 
 
 SILVER_SCHEMAS = {
@@ -266,20 +281,18 @@ def load_gold_table(batch: DataFrame, gold_path: str, keys: list[str], order: li
                     table_name: str, day_col: str = "snapshot_date") -> DataFrame:
     """Append a batch's new keys to an insert-only gold table; returns the audit rows.
 
-    The rows to add and the audit are checkpointed before anything is
-    appended, so the audit describes gold as it was before this load.
+    Days load in date order: a key is added on the first batch day holding it, from the
+    first row by ``order`` on that day, unless gold already has it. ``dwh_date`` is the
+    adding day. Gold lies in buckets of ``keys``, so looking them up moves the batch only.
+    The rows to add and the audit are checkpointed before anything is appended, so the
+    audit describes gold as it was before this load.
     """
     spark = batch.sparkSession
-    if batch.select(day_col).where(F.col(day_col).isNotNull()).limit(1).count() == 0:
-        if not path_exists(spark, gold_path):  # later reads find an empty table
-            merge.insert_only_load(batch, None, keys, day_col, order, table_name)[0].limit(0).write.parquet(gold_path)
-        return spark.createDataFrame([], "table_name string, client string, snapshot_date date, "
-                                         "rows_seen bigint, rows_added bigint, initial_load boolean")
-    gold = read_parquet(spark, gold_path) if path_exists(spark, gold_path) else None
-    added, audit = merge.insert_only_load(batch, gold, keys, day_col, order, table_name)
-    added = added.checkpoint()
-    audit = audit.checkpoint()
-    added.write.mode("append").parquet(gold_path)
+    first = merge.first_per_key(batch, keys, [F.col(day_col).asc(), *order]).withColumnRenamed(day_col, "dwh_date")
+    table = BucketedTable(spark, gold_path, first.schema, keys)
+    added = merge.unseen_rows(first.checkpoint(), table.read(), keys).checkpoint()
+    audit = merge.load_audit(batch, added, table.read(), day_col, table_name).checkpoint()
+    table.append(added)
     return audit
 
 
@@ -291,12 +304,13 @@ def silver_to_gold(silver: dict[str, DataFrame], gold_root: str) -> DataFrame:
     """
     spark = silver["dim_users"].sparkSession
     audits, errors = [], []
-    for table, batch in silver.items():
-        try:
-            audits.append(load_gold_table(batch, f"{gold_root}/{table}", GOLD_KEYS[table], _gold_order(table), table))
-        except Exception as exc:
-            log.exception("gold load of %s failed", table)
-            errors.append((table, str(exc)))
+    loads = [lambda t=table, b=batch: load_gold_table(b, f"{gold_root}/{t}", GOLD_KEYS[t], _gold_order(t), t) for table, batch in silver.items()]
+    for table, result in zip(silver, side_by_side(spark, loads)):
+        if isinstance(result, Exception):
+            log.error("gold load of %s failed", table, exc_info=result)
+            errors.append((table, str(result)))
+        else:
+            audits.append(result)
     if errors:
         spark.createDataFrame(errors, "table_name string, error string").write.mode("append") \
             .json(f"{gold_root}/load_errors")
@@ -311,7 +325,7 @@ def silver_to_gold(silver: dict[str, DataFrame], gold_root: str) -> DataFrame:
 
 SPEND_SCHEMA = ("client string, subscription_id string, usage_date date, resource_group string, "
                 "ResourceType string, MeterCategory string, Currency string, cost decimal(30,6), "
-                "source_landed_at timestamp, source_file string, usage_month date")
+                "source_landed_at timestamp, source_file string, dwh_date date, usage_month date")
 
 
 def load_cost_history(cost_responses: DataFrame, gold_path: str) -> DataFrame:
@@ -325,13 +339,14 @@ def load_cost_history(cost_responses: DataFrame, gold_path: str) -> DataFrame:
     """
     spark = cost_responses.sparkSession
     month = F.trunc("usage_date", "month").alias("usage_month")
-    result = C.spend_history(C.cost_rows(cost_responses)).select("*", month).checkpoint()
+    stamp = F.to_date("source_landed_at").alias("dwh_date")
+    result = C.spend_history(C.cost_rows(cost_responses)).select("*", stamp, month).checkpoint()
     if path_exists(spark, gold_path):
         months = [row["usage_month"] for row in result.select("usage_month").distinct().collect()]
         existing = read_parquet(spark, gold_path, SPEND_SCHEMA).where(F.col("usage_month").isin(months))
         stored = existing.withColumnsRenamed({"source_landed_at": "landed_at", "source_file": "file_name"})
         landed = result.withColumnsRenamed({"source_landed_at": "landed_at", "source_file": "file_name"})
-        result = C.resolve_newest(landed.unionByName(stored)).select("*", month).checkpoint()
+        result = C.resolve_newest(landed.unionByName(stored)).select("*", stamp, month).checkpoint()
         fresh = result.join(existing, [result[c].eqNullSafe(existing[c]) for c in result.columns], "left_anti")
         changed = [row["usage_month"] for row in fresh.select("usage_month").distinct().collect()]
         if not changed:
@@ -378,10 +393,16 @@ def bronze_to_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed snapshot day into a new gold star schema; returns the load audit."""
     landed = Landed(prepare(spark), data_dir)
-    model = scans.ScanModel(landed.scan_results, cache=True)
-    audit = silver_to_gold(silver_tables(model, landed.workspace_pages), run_folder(spark, "gold"))
-    model.parsed.unpersist()
-    return audit
+    root = run_folder(spark, "lake")
+    load_gold(landed, root)
+    return read_parquet(spark, f"{root}/gold/load_audit")
+
+
+def load_gold(landed: Landed, root: str) -> str:
+    """Load every landed snapshot day into the star schema in ``root``; returns gold's folder."""
+    model = scans.ScanModel(store_scans(landed.scan_results, f"{root}/scans"))
+    silver_to_gold(silver_tables(model, landed.workspace_pages), f"{root}/gold")
+    return f"{root}/gold"
 
 
 def _gold_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -394,12 +415,12 @@ def _gold_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def gold_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold user dimension after loading all snapshot days."""
-    return _gold_table(spark, data_dir, "dim_users").select("client", "graphId", "emailAddress", "displayName", "first_loaded")
+    return _gold_table(spark, data_dir, "dim_users").select("client", "graphId", "emailAddress", "displayName", F.col("dwh_date").alias("first_loaded"))
 
 
 def gold_fact_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold access fact after loading all snapshot days."""
-    return _gold_table(spark, data_dir, "fact_user_access").select(*GOLD_KEYS["fact_user_access"], "first_loaded")
+    return _gold_table(spark, data_dir, "fact_user_access").select(*GOLD_KEYS["fact_user_access"], F.col("dwh_date").alias("first_loaded"))
 
 
 def merge_new_rows(spark: SparkSession, data_dir: str, batch_day: dt.date = DEFAULT_BATCH_DAY,

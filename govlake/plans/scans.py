@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlake.operators import access, scans
+from govlake.operators import access, monitoring, scans
 from govlake.session import prepare
 from govlake.sources.tables import Landed
 
@@ -128,6 +128,18 @@ def datasource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.datasource_usage(model.elements, model.datasources())
 
 
+def datasource_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who can see data from each source on the latest day, for security reviews."""
+    model = _sets(spark, data_dir, latest_only=True)
+    return access.datasource_exposure(model.elements, model.datasources(), model.user_access())
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members that appeared in or vanished from the scanned documents, or changed their type, from day to day."""
+    landed = Landed(prepare(spark), data_dir)
+    return monitoring.schema_drift(scans.ScanModel(landed.scan_results).workspaces, landed.scan_results)
+
+
 def report_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reports with workspace and dataset names, for catalog browsing."""
     model = _sets(spark, data_dir, latest_only=True)

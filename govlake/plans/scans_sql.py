@@ -349,6 +349,8 @@ source_types AS (
   GROUP BY ALL
 )"""
 
+SCANNED_DATASETS = f"{_SCAN}, {_LINEAGE}"
+
 DATASET_LINEAGE = f"""
 WITH {_SCAN}, {_LINEAGE},
 dataset_ids AS (SELECT DISTINCT client, snapshot_date, dataset_id FROM dataset_sources)

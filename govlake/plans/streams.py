@@ -17,13 +17,17 @@ from govlake.streaming import activities as S
 ACTIVITY_FILES = "activity_events.parque[t]"
 
 
+def load_activity_fact(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> str:
+    """Stream every landed activity file into a fact below ``root``; returns its folder."""
+    path = f"{root}/fact_activities"
+    S.start_activity_fact_stream(spark, f"{data_dir}/{ACTIVITY_FILES}", path, f"{root}/checkpoint", max_files_per_trigger).awaitTermination()
+    return path
+
+
 def incremental_activities(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Gold activity fact after streaming every landed activity file: each event once."""
-    prepare(spark)
-    root = run_folder(spark, "activity-stream")
-    S.start_activity_fact_stream(spark, f"{data_dir}/{ACTIVITY_FILES}", f"{root}/fact_activities", f"{root}/checkpoint",
-                                 max_files_per_trigger).awaitTermination()
-    return S.read_activity_fact(spark, f"{root}/fact_activities")
+    root = run_folder(prepare(spark), "activity-stream")
+    return S.read_activity_fact(spark, load_activity_fact(spark, data_dir, root, max_files_per_trigger))
 
 
 def report_views_hourly_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -16,7 +16,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Session settings every job of the library expects.
@@ -90,3 +94,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Any]], at_once: int = 8) -> list[Any]:
+    """The result of each job, or the exception it raised.
+
+    Small jobs leave most of a cluster idle, so several run at a time. Large ones share it:
+    by turns, or fairly when the cluster schedules so.
+    """
+    def caught(job: Callable[[], Any]) -> Any:
+        try:
+            return job()
+        except Exception as error:
+            return error
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(caught), jobs))

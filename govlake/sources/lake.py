@@ -131,3 +131,8 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """All files below ``root`` (path, size, modification time) without reading their content."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
             .select("path", "length", "modificationTime"))
+
+
+def landed_names(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct ``name`` of every file below ``root``, subfolders included."""
+    return file_inventory(spark, root).select(F.substring_index("path", "/", -1).alias("name")).distinct()

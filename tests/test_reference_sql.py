@@ -71,6 +71,9 @@ CASES = {
     "report_owner_changes": (scans.report_owner_changes, governance_sql.REPORT_OWNER_CHANGES),
     "object_history": (gold.object_versions, governance_sql.OBJECT_HISTORY),
     "dataset_lineage": (scans.dataset_lineage, scans_sql.DATASET_LINEAGE),
+    "datasource_exposure": (scans.datasource_exposure, governance_sql.DATASOURCE_EXPOSURE),
+    "schema_drift": (scans.schema_drift, governance_sql.SCHEMA_DRIFT),
+    "table_freshness": (gold.table_freshness, governance_sql.TABLE_FRESHNESS),
     "datasource_usage": (scans.datasource_usage, scans_sql.DATASOURCE_USAGE),
 }
 
