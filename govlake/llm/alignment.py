@@ -156,19 +156,27 @@ def _rate(counts: pa.Table):
     return F.arrow_udf(run, "n_links bigint, n_best bigint, count_sum bigint")
 
 
-def align_vocabularies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
+def align_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
     """How the vocabularies ``byte_bpe_50k.json`` (a) and ``piece_bpe_32k.model`` (b) spell each document.
 
-    Returns ``id_column``, n_a and n_b (tokens), n_groups, groups, n_links, n_best (links of a
-    pair that is met as often as any pair of its id b in the corpus) and count_sum (how
-    often the linked pairs are met in the corpus). groups reads ``a1,a2|b1;a3|b2,b3``: ids of both
-    sides between bytes at which both end. Null and empty texts, and texts that a vocabulary doesn't
-    spell exactly, have no tokens, numbers of 0 and empty groups. Strings of special tokens
-    are text. Repeated rows and null ids are rows like any others; other columns are not read.
+    Returns ``id_column``, n_a and n_b (tokens), n_groups, groups and links. groups reads
+    ``a1,a2|b1;a3|b2,b3``: ids of both sides between bytes at which both end. links holds the pairs of ids that end
+    together, for ``rate_links``. Null and empty texts, and texts that a vocabulary doesn't spell
+    exactly, have no tokens, numbers of 0 and empty groups. Strings of special tokens are text. Repeated
+    rows and null ids are rows like any others; other columns are not read.
     """
-    work = Workspace(documents.sparkSession, "alignment")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    aligned = work.keep(texts.mapInArrow(_align(tokenizer_dir), _ALIGNED.format(id=id_type)), "aligned")
-    rated = aligned.withColumn("rated", _rate(count_links(aligned).toArrow())("links"))
-    return rated.select(F.col("id").alias(id_column), "n_a", "n_b", "n_groups", "groups", "rated.*")
+    schema = _ALIGNED.format(id=texts.schema["id"].dataType.simpleString())
+    return texts.mapInArrow(_align(tokenizer_dir), schema).withColumnRenamed("id", id_column)
+
+
+def rate_links(aligned: DataFrame) -> DataFrame:
+    """Replace the column ``links`` of aligned documents by what the whole corpus says about them.
+
+    n_links is their number, n_best that of links whose pair is met as often as any pair of its id b,
+    and count_sum how often the linked pairs are met, added up over the links. ``aligned`` is written
+    once, so columns that aren't needed should be dropped before.
+    """
+    aligned = Workspace(aligned.sparkSession, "alignment").keep(aligned, "aligned")
+    rated = aligned.withColumn("_rated", _rate(count_links(aligned).toArrow())("links"))
+    return rated.select(*[c for c in aligned.columns if c != "links"], "_rated.*")

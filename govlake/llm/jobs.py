@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlake.llm.alignment import align_vocabularies
+from govlake.llm.alignment import align_texts, rate_links
 from govlake.llm.boilerplate import remove_boilerplate
 from govlake.llm.contamination import SLOP, benchmark_matches, covered_words
 from govlake.llm.language_model import score_documents
@@ -122,9 +122,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two vocabularies spell each document, where their tokens end together, and how usual these meetings are."""
-    found = align_vocabularies(_table(spark, data_dir, "documents"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    aligned = align_texts(_table(spark, data_dir, "documents")).select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links")
+    return rate_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

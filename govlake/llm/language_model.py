@@ -33,9 +33,9 @@ START_WORDS, START_ROUNDS = 500_000, 15
 #: Rounds over all documents.
 ROUNDS = 2
 #: Words at most whose emissions go to every task (24 bytes each).
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 19
 #: Tokens of whole texts that are looked at together.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 18
 
 #: Stands behind the last word of every text.
 _END = np.uint64(0)

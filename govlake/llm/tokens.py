@@ -25,7 +25,7 @@ from govlake.llm.text import chunks, stretch_hashes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 #: Known stretches and ids that a process keeps before it starts anew.
-CACHED_STRETCHES, CACHED_IDS = 1_000_000, 16_000_000
+CACHED_STRETCHES, CACHED_IDS = 600_000, 4_000_000
 
 # A space belongs to the word behind it unless white space may follow: ASCII white space and
 # control characters, or the first byte of a wider white space character.
