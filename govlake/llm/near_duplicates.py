@@ -56,7 +56,7 @@ def _binary(rows: np.ndarray, width: int, valid: np.ndarray) -> pa.Array:
 
 
 def _describe(size: int, minima: bool):
-    """Replace the column ``text`` by n_shingles and fingerprint, and by the minima or the set itself."""
+    """Replace the last column, ``text``, by n_shingles and fingerprint, and by the minima or the set itself."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,12 +80,13 @@ def _describe(size: int, minima: bool):
                     last = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(flat)])
                     last = last.cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("id"), pa.array(counts), prints, last], ["id", "n_shingles", "fingerprint", "minima" if minima else "shingles"])
+                    [*own.columns[:-1], pa.array(counts), prints, last],
+                    [*own.schema.names[:-1], "n_shingles", "fingerprint", "minima" if minima else "shingles"])
 
     return run
 
 
-def linked(sets: list[np.ndarray], similarity: int, left: np.ndarray | None = None) -> np.ndarray:
+def linked(sets: list[np.ndarray], similarity: float, left: np.ndarray | None = None) -> np.ndarray:
     """Component (its first member) of each set under ``100 * intersection >= similarity * union``.
 
     ``left`` marks one side of a pair of blocks: then only links between the sides count.
@@ -116,10 +117,15 @@ def linked(sets: list[np.ndarray], similarity: int, left: np.ndarray | None = No
     return label
 
 
-def _compare(similarity: int):
+def _tagged(minima: bytes) -> np.ndarray:
+    """Minima as a set: two such sets have in common what two signatures agree on."""
+    return (np.arange(_HASHES, dtype=np.uint64) << np.uint64(32)) | np.frombuffer(minima, np.uint32)
+
+
+def _compare(similarity: float, exact: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, ["bucket", "one", "two"]):
-            sets = [np.frombuffer(x.as_py(), np.uint64) for x in group.column("shingles")]
+            sets = [np.frombuffer(x.as_py(), np.uint64) if exact else _tagged(x.as_py()) for x in group.column("compared")]
             crossed = group.column("one")[0].as_py() != group.column("two")[0].as_py()
             left = group.column("is_one").to_numpy() if crossed else None
             label = linked(sets, similarity, left)
@@ -132,8 +138,8 @@ def _compare(similarity: int):
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: int = 85, shingle_words: int = 5, id_column: str = "doc_id",
-                           text_column: str = "text", block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Columns ``id_column``, n_shingles, component_id and kept, one row for each document.
+                           text_column: str = "text", block_shingles: int = BLOCK_SHINGLES, exact: bool = True) -> DataFrame:
+    """Columns ``id_column``, n_shingles, component_id, kept and text_hash, one row for each document.
 
     Words are runs of anything but ASCII white space, with A-Z as a-z. Documents
     are linked if their sets' similarity is at least ``similarity`` per cent;
@@ -141,48 +147,60 @@ def near_duplicate_classes(documents: DataFrame, similarity: int = 85, shingle_w
     without words are linked with nothing. Rows with a null id get the least id
     of documents with the same set and their links (null if there is none);
     repeated rows are returned as often as they occur, all with the same class.
+    ``text_hash`` is the text's xxhash64 and tells rows apart that repeat an id.
     Other columns of ``documents`` are not read.
+
+    Without ``exact``, the share of equal minima stands for the similarity (standard
+    error: 0.045). Texts are then read once, and only signatures are shuffled.
     """
     work = Workspace(documents.sparkSession, "near-duplicates")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    described = work.keep(texts.mapInArrow(
-        _describe(shingle_words, minima=True), f"id {id_type}, n_shingles long, fingerprint binary, minima binary"), "described")
+    described = work.keep(texts.select("id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        _describe(shingle_words, minima=True), f"id {id_type}, text_hash long, n_shingles long, fingerprint binary, minima binary"), "described")
 
     classes = described.where("n_shingles > 0").groupBy("fingerprint").agg(
         F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("minima").alias("minima"))
     classes = work.keep(classes, "classes")
     width = 4 * ROWS
-    banded = classes.where("id is not null").select("fingerprint", "n_shingles", F.explode(F.array(*[
+    size = F.col("n_shingles") if exact else F.lit(_HASHES)
+    banded = classes.where("id is not null").select("fingerprint", size.alias("size"), F.explode(F.array(*[
         F.xxhash64(F.lit(k), F.substring("minima", 1 + k * width, width)) for k in range(BANDS)])).alias("bucket"))
     # Buckets of equal members are compared once.
     shared = banded.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("total"), F.bit_xor(F.xxhash64("fingerprint")).alias("x"),
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"), F.bit_xor(F.xxhash64("fingerprint")).alias("x"),
         F.bit_xor(F.xxhash64("fingerprint", F.lit(1))).alias("y"),
     ).where("n > 1").groupBy("n", "total", "x", "y").agg(F.min("bucket").alias("bucket"))
     blocks = F.ceil(F.col("total") / block_shingles).cast("long")
     members = work.keep(banded.join(shared, "bucket").select(
         "bucket", "fingerprint", blocks.alias("blocks"), F.pmod(F.xxhash64("fingerprint", F.lit(2)), blocks).alias("own")), "members")
 
-    wanted = classes.join(members.select("fingerprint").distinct(), "fingerprint").select("id", F.col("fingerprint").alias("expected"))
-    sets = texts.join(wanted.select("id").distinct(), "id").mapInArrow(
-        _describe(shingle_words, minima=False), f"id {id_type}, n_shingles long, fingerprint binary, shingles binary")
-    # Ids can repeat with other texts; only the class's own text counts, once.
-    sets = sets.join(wanted, (sets["id"] == wanted["id"]) & (sets["fingerprint"] == wanted["expected"]), "left_semi")
+    if exact:
+        wanted = classes.join(members.select("fingerprint").distinct(), "fingerprint").select("id", F.col("fingerprint").alias("expected"))
+        sets = texts.join(wanted.select("id").distinct(), "id").mapInArrow(
+            _describe(shingle_words, minima=False), f"id {id_type}, n_shingles long, fingerprint binary, shingles binary")
+        # Ids can repeat with other texts; only the class's own text counts, once.
+        sets = sets.join(wanted, (sets["id"] == wanted["id"]) & (sets["fingerprint"] == wanted["expected"]), "left_semi").select(
+            "fingerprint", F.col("shingles").alias("compared"))
+    else:
+        sets = classes.select("fingerprint", F.col("minima").alias("compared"))
+        # Of 2n minima, n * s agree at a similarity of s: as sets they have s / (2 - s) in common.
+        similarity = 100 * similarity / (200 - similarity)
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     tasks = members.withColumn("other", other).select(
         "bucket", "fingerprint", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
         (F.col("own") <= F.col("other")).alias("is_one"))
-    links = (tasks.join(sets.select("fingerprint", "shingles"), "fingerprint")
+    links = (tasks.join(sets, "fingerprint")
              .repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
-             .mapInArrow(_compare(similarity), "a binary, b binary"))
+             .mapInArrow(_compare(similarity, exact), "a binary, b binary"))
     components = connected_components(links, work)
 
     labelled = classes.select("fingerprint", "id").join(components, classes["fingerprint"] == components["node"], "left").select(
         "fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"))
     least = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
     named = labelled.join(least, "component").select("fingerprint", "component_id")
-    return described.select("id", "n_shingles", "fingerprint").join(named, "fingerprint", "left").select(
-        F.col("id").alias(id_column), "n_shingles",
+    return described.select("id", "text_hash", "n_shingles", "fingerprint").join(named, "fingerprint", "left").select(
+        F.col("id").alias(id_column), "text_hash", "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.col("component_id").isNull()))
+    ).withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.col("component_id").isNull())).select(
+        id_column, "n_shingles", "component_id", "kept", "text_hash")
