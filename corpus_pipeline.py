@@ -3,7 +3,8 @@
 ``run`` applies ``STAGES`` in order. Each stage's result is written as a table, so a
 later failure never repeats an earlier stage. All but the last stage return the
 columns of their documents. Documents with a null id are kept by all filters that
-decide by id; rows that repeat an id are one document, kept or dropped together.
+decide by id. Among rows that repeat an id, the quality and near-duplicate stages judge
+each text by itself, and one of equal documents stays; decontamination drops them together.
 """
 
 from __future__ import annotations
@@ -19,23 +20,35 @@ from govlake.llm.quality import classify_quality
 from govlake.llm.tables import Workspace
 
 
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without those that a doc_id and text_hash of ``rejected`` name."""
+    named = rejected.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    return docs.join(named, docs["doc_id"].eqNullSafe(named["_id"]) & (F.xxhash64(docs["text"]) == named["_hash"]), "left_anti")
+
+
 def drop_unfit(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    rejected = classify_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_id"]) & (F.xxhash64(docs["text"]) == rejected["_hash"]), "left_anti")
+    return _without(docs, classify_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")).where(~F.col("kept")))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many sites share; n_chars follows the text."""
-    cleaned = remove_boilerplate(docs)
+    apart = {c: f"own {c}" for c in ("n_lines", "n_removed") if c in docs.columns}
+    cleaned = remove_boilerplate(docs.withColumnsRenamed(apart))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    return cleaned.select(*[F.col(apart.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
-    return docs.join(near_duplicate_classes(docs).where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each class of near-duplicates, and one row of each document."""
+    classes = Workspace(spark, "near-duplicate-stage").keep(near_duplicate_classes(docs), "classes")
+    kept = _without(docs, classes.where(~F.col("kept")))
+    repeated = classes.where("kept").groupBy("doc_id", "text_hash").count().where("count > 1")
+    # Only texts of rows that occur twice are shuffled to drop the second one.
+    once = kept.join(repeated.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")),
+                     kept["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(kept["text"]) == F.col("_hash")), "left_semi").dropDuplicates(["doc_id", "text"])
+    return _without(kept, repeated).unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
