@@ -8,7 +8,7 @@ confident patterns surround is personal data too. Only built-in functions are us
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from govlake.llm.columns import let
@@ -32,24 +32,21 @@ _CONTEXT_CHARS = 40
 
 
 def _matches(text: F.Column, pattern: str, kind: str) -> F.Column:
-    """Leftmost matches without overlap: start, kind, end, value, and the text around.
-
-    Splitting at the matches gives the texts between them, so lengths give positions.
-    """
+    """Leftmost matches without overlap: kind, value, the length of the text since the match before, and the text around."""
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:bigint,kind:string,end:bigint,value:string,before:string,after:string>>")
+    return let(F.split(text, pattern, -1), lambda between: F.transform(values, lambda value, k: F.struct(
+        F.lit(kind).alias("kind"), value.alias("value"), F.length(F.get(between, k)).cast("long").alias("gap"),
+        F.right(F.get(between, k), F.lit(_CONTEXT_CHARS)).alias("before"), F.left(F.get(between, k + 1), F.lit(_CONTEXT_CHARS)).alias("after"))))
 
-    def located(between: F.Column) -> F.Column:
-        def add(done: F.Column, value: F.Column) -> F.Column:
-            k = F.size(done["found"])
-            start = done["at"] + F.length(F.get(between, k))
-            return F.struct((start + F.length(value)).alias("at"), F.concat(done["found"], F.array(F.struct(
-                start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(value)).alias("end"), value.alias("value"),
-                F.right(F.get(between, k), F.lit(_CONTEXT_CHARS)).alias("before"), F.left(F.get(between, k + 1), F.lit(_CONTEXT_CHARS)).alias("after")))).alias("found"))
 
-        return F.aggregate(values, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), add, lambda done: done["found"])
+def _located(found: DataFrame) -> DataFrame:
+    """A row for each of the ``matches`` of each row, with its start and end.
 
-    return let(F.split(text, pattern, -1), located)
+    Positions are running sums over a text's matches, so a text with many costs no more for each.
+    """
+    so_far = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    return found.select("row", F.posexplode("matches").alias("place", "m")).select("row", "place", "m.*").withColumn(
+        "end", F.sum(F.col("gap") + F.length("value")).over(so_far)).withColumn("start", F.col("end") - F.length("value")).drop("gap", "place")
 
 
 def _digits(value: F.Column) -> F.Column:
@@ -67,15 +64,22 @@ def _between(value: F.Column, least: int, most: int) -> F.Column:
     return F.length(_digits(value)).between(least, most)
 
 
-def known_personal_data(text: F.Column) -> list[F.Column]:
-    """An array of matches for each of ``BASE_KINDS``."""
-    card = F.filter(_matches(text, _CARD, "card"), lambda m: _between(m["value"], 12, 19))
-    return [
-        _matches(text, _EMAIL, "email"),
-        F.filter(_matches(text, _IP, "ip"), lambda m: m["value"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
-        F.filter(card, lambda m: _passes_luhn(_digits(m["value"]))),
-        F.filter(_matches(text, _PHONE, "phone"), lambda m: _between(m["value"], 9, 15)),
-    ]
+def _holds() -> F.Column:
+    """Whether a match is what its kind says, beyond its form."""
+    kind, value = F.col("kind"), F.col("value")
+    return (F.when(kind == "ip", value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"))
+            .when(kind == "card", _between(value, 12, 19) & _passes_luhn(_digits(value)))
+            .when(kind == "phone", _between(value, 9, 15)).otherwise(True))
+
+
+def _apart(matches: DataFrame) -> DataFrame:
+    """``matches`` without those of the kind context that overlap another kind's."""
+    seed = F.col("kind") != "context"
+    text = Window.partitionBy("row")
+    before = F.max(F.when(seed, F.col("end"))).over(text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    after = F.min(F.when(seed, F.col("start"))).over(text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0))
+    return matches.withColumns({"_before": before, "_after": after}).where(
+        seed | (F.coalesce(F.col("_before") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("_after") >= F.col("end"), F.lit(True)))).drop("_before", "_after")
 
 
 def confident_contexts(mentions: DataFrame, work: Workspace, rounds: int = ROUNDS) -> DataFrame:
@@ -109,16 +113,17 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     some = F.col("text").rlike("[0-9@]")
     texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), text.alias("text")).withColumn(
         "text", F.when(some, F.col("text")).otherwise(""))
-    seeds = F.concat(*known_personal_data(F.col("text")))
-    found = work.keep(texts.select("row", "id", seeds.alias("seeds"), _matches(F.col("text"), _IDENTIFIER, "context").alias("others")), "found")
-    apart = F.filter("others", lambda o: ~F.exists("seeds", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
-    mentions = found.where("size(seeds) + size(others) > 0").select("row", F.explode(F.concat("seeds", apart)).alias("m")).select(
-        "row", "m", F.lower(F.regexp_extract("m.before", r"([^\s]+)\s*$", 1)).alias("left"), F.lower(F.regexp_extract("m.after", r"^\s*([^\s]+)", 1)).alias("right"))
-    sides = F.explode(F.array(F.concat(F.lit("< "), "left"), F.concat(F.lit("> "), "right"), F.concat("left", F.lit(" _ "), "right"))).alias("context")
-    around = work.keep(mentions.select("row", "m", sides), "mentions")
-    contexts = confident_contexts(around.select("context", F.col("m.value").alias("value"), (F.col("m.kind") != "context").alias("seed")), work)
-    inferred = around.where("m.kind = 'context'").join(contexts, "context", "left_semi").groupBy("row").agg(F.collect_set("m").alias("inferred"))
-    kinds = F.array(*map(F.lit, (*BASE_KINDS, "context")))
-    spans = F.transform(F.concat("seeds", F.coalesce("inferred", F.filter("seeds", lambda s: F.lit(False)))), lambda s: F.struct(
-        s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
-    return found.select("row", "id", "seeds").join(inferred, "row", "left").select(F.col("id").alias(id_column), F.sort_array(spans).alias("spans"))
+    patterns = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE, "context": _IDENTIFIER}
+    matches = F.concat(*[_matches(F.col("text"), pattern, kind) for kind, pattern in patterns.items()])
+    found = work.keep(texts.select("row", "id", matches.alias("matches")), "found")
+    mentions = work.keep(_apart(_located(found).where(_holds())), "mentions")
+    left, right = F.lower(F.regexp_extract("before", r"([^\s]+)\s*$", 1)), F.lower(F.regexp_extract("after", r"^\s*([^\s]+)", 1))
+    sides = F.explode(F.array(F.concat(F.lit("< "), left), F.concat(F.lit("> "), right), F.concat(left, F.lit(" _ "), right))).alias("context")
+    around = mentions.select("row", "start", "end", "kind", "value", sides)
+    contexts = confident_contexts(around.select("context", "value", (F.col("kind") != "context").alias("seed")), work)
+    inferred = around.where("kind = 'context'").join(contexts, "context", "left_semi").drop("context").distinct()
+    rank = F.array_position(F.array(*map(F.lit, patterns)), F.col("kind")).alias("rank")
+    spans = mentions.where("kind != 'context'").select(*inferred.columns).unionByName(inferred).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("start", rank, "kind", "end", "value"))).alias("spans"))
+    none = F.array().cast(spans.schema["spans"].dataType)
+    return found.select("row", "id").join(spans, "row", "left").select(F.col("id").alias(id_column), F.coalesce("spans", none).alias("spans"))
