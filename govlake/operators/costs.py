@@ -151,6 +151,31 @@ def resolve_newest(candidates: DataFrame) -> DataFrame:
                        F.col("b.file_name").alias("source_file"))
 
 
+DAILY_COST_COLUMNS = ["client", *SPEND_KEY, "cost", "records"]
+
+
+def usage_cost_records(usage: DataFrame) -> DataFrame:
+    """Usage records, each once: rows that share a record id and spend key are one.
+
+    Copies collapse in any order and number to the same row, also when some were
+    collapsed before.
+    """
+    return (usage.select("client", "subscription_id", "usage_date",
+                         F.lower("ResourceGroupName").alias("resource_group"),
+                         "ResourceType", "MeterCategory", "record_id", "Cost")
+            .groupBy(*SPEND_KEY, "record_id")
+            .agg(F.min("client").alias("client"), F.max("Cost").alias("Cost")))
+
+
+def record_totals(records: DataFrame) -> DataFrame:
+    """Cost and number of ``usage_cost_records`` for each spend key."""
+    return (records.groupBy(*SPEND_KEY)
+            .agg(F.min("client").alias("client"),
+                 F.sum("Cost").cast("decimal(30,6)").alias("cost"),
+                 F.count("record_id").alias("records"))
+            .select(*DAILY_COST_COLUMNS))
+
+
 def daily_cost(usage: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFrame:
     """Exact usage cost per subscription, day, resource group, type and meter in a date range.
 
@@ -158,17 +183,7 @@ def daily_cost(usage: DataFrame, from_date: dt.date, to_date: dt.date) -> DataFr
     id, which spreads the records of a busy key over all tasks; the sums then
     combine before their own shuffle.
     """
-    keyed = (usage.where(F.col("usage_date").between(F.lit(from_date), F.lit(to_date)))
-             .select("client", "subscription_id", "usage_date",
-                     F.lower("ResourceGroupName").alias("resource_group"),
-                     "ResourceType", "MeterCategory", "record_id", "Cost"))
-    records = (keyed.groupBy(*SPEND_KEY, "record_id")
-               .agg(F.min("client").alias("client"), F.max("Cost").alias("Cost")))
-    return (records.groupBy(*SPEND_KEY)
-            .agg(F.min("client").alias("client"),
-                 F.sum("Cost").cast("decimal(30,6)").alias("cost"),
-                 F.count("record_id").alias("records"))
-            .select("client", *SPEND_KEY, "cost", "records"))
+    return record_totals(usage_cost_records(usage.where(F.col("usage_date").between(F.lit(from_date), F.lit(to_date)))))
 
 
 def cost_reconciliation(history: DataFrame, usage_cost: DataFrame) -> DataFrame:

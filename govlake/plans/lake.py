@@ -357,6 +357,39 @@ def load_cost_history(cost_responses: DataFrame, gold_path: str) -> DataFrame:
     return read_parquet(spark, gold_path, SPEND_SCHEMA)
 
 
+USAGE_RECORD_SCHEMA = ("subscription_id string, resource_group string, ResourceType string, MeterCategory string, "
+                       "record_id bigint, client string, Cost decimal(20,6), usage_date date")
+USAGE_COST_SCHEMA = ("client string, subscription_id string, resource_group string, ResourceType string, MeterCategory string, "
+                     "cost decimal(30,6), records bigint, dwh_date date, usage_date date")
+
+
+def refresh_daily_cost(landed_usage: DataFrame, gold_root: str) -> DataFrame:
+    """Bring the stored daily costs up to date with newly landed usage records; returns all of them.
+
+    Records are kept by usage day, each once. Only days for which the landing holds a new
+    or changed record are read, summed and written again, so landings may come late, in any
+    order and repeatedly. Totals are written before the records they come from: a run that
+    stops in between is made good by repeating it. Records without a usage day count nowhere.
+    Only the list of landed days reaches the driver.
+    """
+    spark = landed_usage.sparkSession
+    records_path, totals_path = f"{gold_root}/usage_cost_records", f"{gold_root}/fact_usage_cost"
+    columns = [c.split()[0] for c in USAGE_RECORD_SCHEMA.replace("(20,6)", "").split(", ")]
+    landed = C.usage_cost_records(landed_usage.where(F.col("usage_date").isNotNull())).select(*columns).checkpoint()
+    if path_exists(spark, records_path):
+        days = [row["usage_date"] for row in landed.select("usage_date").distinct().collect()]
+        stored = read_parquet(spark, records_path, USAGE_RECORD_SCHEMA).where(F.col("usage_date").isin(days))
+        merged = C.usage_cost_records(merge.union_all([landed, stored]).withColumnRenamed("resource_group", "ResourceGroupName")).select(*columns)
+        merged = merged.checkpoint()
+        news = merged.join(stored, [merged[c].eqNullSafe(stored[c]) for c in columns], "left_anti").select("usage_date").distinct()
+        landed = merged.join(news, "usage_date", "left_semi").select(*columns)
+    totals = C.record_totals(landed).withColumn("dwh_date", F.col("usage_date"))
+    for rows, path in ((totals, totals_path), (landed, records_path)):
+        (rows.hint("rebalance", "usage_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("usage_date").parquet(path))
+    return read_parquet(spark, totals_path, USAGE_COST_SCHEMA)
+
+
 # ---- jobs over a landed-data folder, writing into a new run folder ----
 
 
