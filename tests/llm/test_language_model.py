@@ -9,12 +9,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from govlake.llm import hidden_markov as hmm
 from govlake.llm.jobs import language_model_scores
-from govlake.llm.language_model import score_documents
+from govlake.llm.language_model import following_words, score_documents
+from govlake.llm.text import SPACED, words
 from tests.conftest import landed_dirs
 
 
@@ -66,6 +68,23 @@ def test_the_model_predicts_unseen_texts_better_than_frequencies(spark, frequent
     assert gain > (0.8 if frequent > 5 else 0.0)
 
 
+def test_states_start_from_all_texts(spark, monkeypatch):
+    def partly(*_, **__):
+        raise AssertionError("the model learns from a part of the texts")
+
+    monkeypatch.setattr(type(spark.range(0)), "sample", partly)
+    texts = ["a b a c", "b a", "", "c d A b"] * 50
+    documents = spark.createDataFrame([(t,) for t in texts], "text string")
+    hashes = {w: int(next(words(pa.array([w]), SPACED)).hashes[0]) for w in "abcd"}
+    paired = sorted("abc", key=hashes.get)
+    expected = Counter()
+    for own in (t.lower().split() + ["end"] for t in texts):
+        expected.update((paired.index(a) if a in paired else 3, paired.index(b) if b in paired else 3) for a, b in zip(own, own[1:]))
+    found = following_words(documents.repartition(3), np.array([hashes[w] for w in paired], np.uint64))
+    assert {at: n for at, n in np.ndenumerate(found) if n} == expected
+    assert score_documents(documents.withColumn("doc_id", F.lit(1))).count() == len(texts)
+
+
 def test_probabilities_of_all_texts_of_one_word_sum_up_to_less_than_one(spark):
     learned = ["a", "b", "a b", "b a a", "c"] * 3 + ["d"]
     asked = ["a", "b", "c", "d", "never"]
