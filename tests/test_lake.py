@@ -10,11 +10,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from govlake.operators import scans
+from govlake.operators import activity, scans
 from govlake.plans import lake
 from govlake.sources.lake import read_json, read_parquet, replace_partitions, write_json
 from govlake.sources.tables import read_landed
 from govlake.streaming import activities as S
+from tests.conftest import landed_dirs
 
 
 def new_dir() -> str:
@@ -197,3 +198,25 @@ def test_bronze_to_silver_reports_every_fixed_table(spark):
     fixed = report.where(F.col("table_name").isin(lake.FIXED_SILVER_TABLES))
     assert fixed.count() == days * len(lake.FIXED_SILVER_TABLES)
     assert report.where(F.col("table_name") == "reports").count() > 0
+
+
+def moves_rows_to_join(spark, make) -> bool:
+    """Whether the plan of ``make()`` shuffles both sides of a join when all tables count as large."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = make()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Join" in plan
+    return "BroadcastHashJoin" not in plan or "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_stored_rows_stay_in_place_when_wanted_days_are_read(spark):
+    scans_landed = read_landed(spark, landed_dirs()[0], "scan_results")
+    assert not moves_rows_to_join(spark, lambda: lake.store_scans(scans_landed, f"{new_dir()}/scans"))
+
+
+def test_events_stay_in_place_when_the_latest_landing_is_found(spark):
+    events = read_landed(spark, landed_dirs()[0], "activity_events")
+    assert not moves_rows_to_join(spark, lambda: activity.report_views(events))
