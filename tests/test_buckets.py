@@ -97,3 +97,23 @@ def test_silver_and_gold_rows_carry_their_load_day(spark):
     lake.load_gold_table(spark.createDataFrame([("a", day(2), "1", "x"), ("a", day(3), "1", "y"), ("a", day(3), "2", "z")], schema), path, ["client", "id"], [], "t")
     lake.load_gold_table(spark.createDataFrame([("a", day(1), "1", "w"), ("a", day(4), "3", "v")], schema), path, ["client", "id"], [], "t")
     assert sorted((r["id"], r["name"], r["dwh_date"].day) for r in spark.read.parquet(path).collect()) == [("1", "x", 2), ("2", "z", 3), ("3", "v", 4)]
+
+
+def test_placed_rows_make_one_file_for_each_bucket(spark):
+    rows = spark.range(400).select(F.col("id").cast("string").alias("id"), F.col("id").alias("v"))
+    table = BucketedTable(spark, folder(), rows.schema, ["id"], buckets=4)
+    table.append(table.by_bucket(rows).checkpoint(), placed=True)
+    files = table.read().groupBy(F.input_file_name()).count().collect()
+    assert len(files) == 4 and sum(f["count"] for f in files) == 400
+
+
+def test_a_gold_load_computes_its_batch_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(client: str) -> str:
+        computed.add(1)
+        return client
+
+    rows = spark.createDataFrame([("a", dt.date(2024, 1, n), str(n)) for n in (1, 2, 3)], "client string, snapshot_date date, id string")
+    audit = lake.load_gold_table(rows.withColumn("client", F.udf(counted)("client")), folder(), ["client", "id"], [], "t")
+    assert sorted((r["rows_seen"], r["rows_added"]) for r in audit.collect()) == [(1, 1)] * 3 and computed.value == 3
