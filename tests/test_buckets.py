@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from govlake.operators import merge
+from govlake.operators import merge, scans
 from govlake.plans import lake
 from govlake.sources.buckets import BucketedTable
 from govlake.sources.tables import LANDED_SCHEMAS
@@ -117,3 +117,18 @@ def test_a_gold_load_computes_its_batch_once(spark):
     rows = spark.createDataFrame([("a", dt.date(2024, 1, n), str(n)) for n in (1, 2, 3)], "client string, snapshot_date date, id string")
     audit = lake.load_gold_table(rows.withColumn("client", F.udf(counted)("client")), folder(), ["client", "id"], [], "t")
     assert sorted((r["rows_seen"], r["rows_added"]) for r in audit.collect()) == [(1, 1)] * 3 and computed.value == 3
+
+
+def test_a_gold_load_moves_objects_and_grants_once(spark):
+    # A scan document made up for the test.
+    body = '{"workspaces": [{"id": "w", "users": [{"graphId": "u", "groupUserAccessRight": "Admin"}], "reports": [{"id": "r", "name": "x"}]}]}'
+    landed = [("a", dt.date(2024, 1, n), 1, f"s{n}", dt.datetime(2024, 1, n), body) for n in (1, 2)]
+    model = scans.ScanModel(spark.createDataFrame(landed, LANDED_SCHEMAS["scan_results"]))
+    silver = lake.silver_tables(model, spark.createDataFrame([], LANDED_SCHEMAS["workspace_pages"]))
+    for table in ("fact_user_access", "dim_reports"):
+        batch = silver[table].persist()
+        first = merge.first_per_key(batch, lake.GOLD_KEYS[table], [F.col("snapshot_date").asc()])
+        assert [r["snapshot_date"].day for r in first.collect()] == [1]
+        after_cache = plan(first).split("Final Plan")[1].split("InMemoryRelation")[0]
+        batch.unpersist()
+        assert "Window" in after_cache and "Exchange" not in after_cache
