@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from govlake.operators import merge, scans
 from govlake.plans import lake
 from govlake.sources.buckets import BucketedTable
+from govlake.sources.lake import file_names
 from govlake.sources.tables import LANDED_SCHEMAS
 from govlake.streaming import activities as S
 
@@ -132,3 +133,13 @@ def test_a_gold_load_moves_objects_and_grants_once(spark):
         after_cache = plan(first).split("Final Plan")[1].split("InMemoryRelation")[0]
         batch.unpersist()
         assert "Window" in after_cache and "Exchange" not in after_cache
+
+
+def test_an_empty_fact_takes_events_without_a_second_copy(spark):
+    path = folder()
+    S.activity_fact(spark, path)
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    before = file_names(spark, checkpoints)
+    S.merge_batch(spark.createDataFrame([event("a", 9), event("a", 8, user="v"), event("b", 9)], LANDED_SCHEMAS["activity_events"]), path)
+    assert file_names(spark, checkpoints) == before
+    assert sorted((r["Id"], r["UserId"]) for r in S.read_activity_fact(spark, path).collect()) == [("a", "v"), ("b", "u")]
